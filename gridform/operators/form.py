@@ -53,7 +53,8 @@ def driver_form_as_of(timeline: DataFrame, queries: DataFrame, with_results: boo
     events = _history_events(timeline, "driver_id", values)
     aggs = {name: (lambda w, c=f"h_{src}": F.avg(c).over(w)) for src, name in SEASON_MEANS.items()}
     aggs["season_total_laps"] = lambda w: F.sum("h_total_laps").over(w)
-    aggs["races_used"] = lambda w: F.count("h_race_id").over(w)
+    # Null, not 0, for a driver without history, like every other form column.
+    aggs["races_used"] = lambda w: F.nullif(F.count("h_race_id").over(w), F.lit(0))
     if with_results:
         aggs["avg_finish_position"] = lambda w: F.avg("h_finish_position").over(w)
         aggs["best_finish_position"] = lambda w: F.min("h_finish_position").over(w)

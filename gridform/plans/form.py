@@ -115,7 +115,7 @@ def entrants_without_history(spark: SparkSession, root: str) -> DataFrame:
     """Newcomers: timed entrants of each scheduled race with no driver-race
     features in its history."""
     out = _entrant_form(Context(spark, root))
-    return out.where(F.col("races_used") == 0).select("race_id", "driver_id", "driver", "team")
+    return out.where(F.col("races_used").isNull()).select("race_id", "driver_id", "driver", "team")
 
 
 def drivers_in_two_teams(spark: SparkSession, root: str) -> DataFrame:
