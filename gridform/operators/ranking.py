@@ -55,23 +55,24 @@ def _score_text() -> Column:
 def report_lines(ranking: DataFrame) -> DataFrame:
     """Report lines of a score ranking: ``podium`` (positions 1-3),
     ``top10`` (1-10, with grid position) and ``full`` (every entrant).
-    Padding never truncates; a null text or score shows as NA."""
+    Padding never truncates; a null text or score shows as NA.  All lines of
+    an entrant are built from one pass over the ranking and exploded."""
     p = F.col("predicted_position")
     score = _score_text()
     driver, name, team = na_text("driver"), na_text("full_name"), na_text("team")
     medal = F.coalesce(*[F.when(p == k, F.lit(m)) for k, m in MEDALS.items()], F.lit(""))
-    podium = ranking.where(p <= 3).select(
-        "race_id", F.lit("podium").alias("section"), p.alias("position"),
-        F.concat(medal, F.lit(" P"), p.cast("string"), F.lit(": "), driver, F.lit(" | "), name,
-                 F.lit(" | "), team, F.lit(" | Score: "), score).alias("line"))
+    podium = F.concat(medal, F.lit(" P"), p.cast("string"), F.lit(": "), driver, F.lit(" | "), name,
+                      F.lit(" | "), team, F.lit(" | Score: "), score)
     qpos = F.when(F.col("qualifying_position").isNull(), F.lit("NA")).otherwise(
         F.format_string("%2d", F.col("qualifying_position").cast("int")))
     lead = F.format_string("%2d. %-3s | %-24s | %-18s", p, driver, name, team)
-    top10 = ranking.where(p <= 10).select(
-        "race_id", F.lit("top10").alias("section"), p.alias("position"),
-        F.concat(lead, F.lit(" | Q Pos: "), F.format_string("%2s", qpos), F.lit(" | Score: "),
-                 score).alias("line"))
-    full = ranking.select(
-        "race_id", F.lit("full").alias("section"), p.alias("position"),
-        F.concat(lead, F.lit(" | Score: "), score).alias("line"))
-    return podium.unionByName(top10).unionByName(full)
+    top10 = F.concat(lead, F.lit(" | Q Pos: "), F.format_string("%2s", qpos), F.lit(" | Score: "), score)
+    full = F.concat(lead, F.lit(" | Score: "), score)
+
+    def entry(section: str, line, keep):
+        return F.when(keep, F.struct(F.lit(section).alias("section"), line.alias("line")))
+
+    lines = F.filter(F.array(entry("podium", podium, p <= 3), entry("top10", top10, p <= 10),
+                             entry("full", full, F.lit(True))), lambda x: x.isNotNull())
+    return ranking.select("race_id", p.alias("position"), F.explode(lines).alias("_l")).select(
+        "race_id", "_l.section", "position", "_l.line")

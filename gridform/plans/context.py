@@ -17,6 +17,7 @@ from gridform.operators.entrants import target_entrants
 from gridform.operators.features import attach_results, driver_race_stats
 from gridform.operators.history import completed_history, targets
 from gridform.operators.tracks import attach_downforce
+from gridform.session import materialize
 from gridform.sources.tables import Tables
 
 
@@ -58,15 +59,17 @@ class Context:
 
     @cached_property
     def lenient_features(self) -> DataFrame:
-        """Score-pipeline driver-race features: lenient laps joined to results."""
-        return attach_results(self.lenient_stats, self.results)
+        """Score-pipeline driver-race features: lenient laps joined to results.
+        Stored once, since form, team strength and history all read it."""
+        return materialize(attach_results(self.lenient_stats, self.results))
 
     @cached_property
     def strict_features(self) -> DataFrame:
-        """Model-pipeline driver-race features: strict laps with downforce class."""
+        """Model-pipeline driver-race features: strict laps with downforce class.
+        Stored once, since driver form and team form both read it."""
         with_circuit = self.strict_stats.join(
             self.tables.calendar.select("race_id", "circuit_id"), "race_id", "left")
-        return attach_downforce(with_circuit, self.tables.circuits).drop("circuit_id")
+        return materialize(attach_downforce(with_circuit, self.tables.circuits).drop("circuit_id"))
 
     def timeline(self, features: DataFrame) -> DataFrame:
         """Feature rows of completed races with their season and round."""

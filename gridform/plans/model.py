@@ -17,15 +17,15 @@ from gridform.operators.history import backtest_targets
 from gridform.operators.metrics import spearman
 from gridform.operators.ranking import number_within, pace_order
 from gridform.plans.context import Context, with_bigint_race
-from gridform.session import run_dir
+from gridform.session import materialize, run_dir
 
 SET_COLUMNS = ["race_id", "driver_id", "team", *MODEL_FEATURES]
 KEEP = ["race_id", "driver_id", "driver", "team", "qualifying_position"]
 
 
 def _prediction_set(ctx: Context, target_races: DataFrame | None = None) -> DataFrame:
-    return build_set(ctx.target_entrants(target_races), ctx.timeline(ctx.strict_features),
-                     ctx.tables.circuits)
+    return materialize(build_set(ctx.target_entrants(target_races), ctx.timeline(ctx.strict_features),
+                                 ctx.tables.circuits))
 
 
 def prediction_set_model(spark: SparkSession, root: str) -> DataFrame:

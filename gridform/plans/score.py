@@ -21,7 +21,7 @@ from gridform.operators.metrics import average_rank
 from gridform.operators.ranking import number_within, report_lines, score_order
 from gridform.plans.context import Context, with_bigint_race
 from gridform.plans.ingest import build_history, history_status, require_history
-from gridform.session import run_dir
+from gridform.session import materialize, run_dir
 
 SET_COLUMNS = ["race_id", "driver_id", "team", "qualifying_time_s", "qualifying_position",
                *SCORE_FORM_COLUMNS, *TEAM_COLUMNS, *NORM_COLUMNS]
@@ -32,7 +32,8 @@ RANKING_COLUMNS = ["race_id", "driver_id", "driver", "full_name", "team", "quali
 def _prediction_set(ctx: Context, target_races: DataFrame | None = None,
                     timeline: DataFrame | None = None) -> DataFrame:
     timeline = ctx.timeline(ctx.lenient_features) if timeline is None else timeline
-    return build_set(ctx.target_entrants(target_races), timeline, ctx.tables.circuits)
+    # Stored: the scoring steps join the set with its own per-field statistics.
+    return materialize(build_set(ctx.target_entrants(target_races), timeline, ctx.tables.circuits))
 
 
 def _scored(ctx: Context, settings: ScoreSettings = ScoreSettings(),

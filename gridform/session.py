@@ -69,3 +69,15 @@ def run_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
     overwrites or removes output it did not make."""
     root = base or os.path.join(ensure_checkpoint_dir(spark), "gridform-runs")
     return os.path.join(root, f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Store ``df`` in the session's checkpoint folder and continue from the
+    stored copy.
+
+    Used where a result is read several times (self-joins with its own
+    aggregates, history read by several as-of steps): later plans start from
+    the stored rows instead of repeating the work, and the stored copy lives on
+    shared storage, so a lost executor does not force a recompute."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
