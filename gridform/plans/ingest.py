@@ -25,11 +25,19 @@ from gridform.sources.tables import read_table
 FEED_REQUIRED = ["lap_id", "race_id", "driver_id", "lap_number", "received_at"]
 
 
+def clustered_write(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Write ``df`` partitioned by ``partition_by``, rebalanced first on those
+    columns so each folder gets one file rather than one per task; AQE splits
+    a skewed value over several tasks and merges small ones."""
+    (df.hint("rebalance", *partition_by)
+     .write.mode("errorifexists").partitionBy(*partition_by).parquet(path))
+
+
 def _write_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        clustered_write(df, path, partition_by)
+    else:
+        df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -161,7 +169,7 @@ def build_history(ctx: Context, out: str | None = None) -> tuple[DataFrame, str]
     features = ctx.lenient_features.join(done, "race_id")
     base = run_dir(ctx.spark, "history_feature_build", out)
     table = os.path.join(base, "features")
-    features.write.mode("errorifexists").partitionBy("season").parquet(table)
+    clustered_write(features, table, ["season"])
     stored = with_bigint_race(ctx.spark.read.parquet(table))
     if stored.isEmpty():
         raise ValueError("no completed race yields features")

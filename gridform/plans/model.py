@@ -17,6 +17,7 @@ from gridform.operators.history import backtest_targets
 from gridform.operators.metrics import spearman
 from gridform.operators.ranking import number_within, pace_order
 from gridform.plans.context import Context, with_bigint_race
+from gridform.plans.ingest import clustered_write
 from gridform.session import materialize, run_dir
 
 SET_COLUMNS = ["race_id", "driver_id", "team", *MODEL_FEATURES]
@@ -100,7 +101,7 @@ def model_ranking_all_targets(spark: SparkSession, root: str, out: str | None =
     cols = ["race_id", "driver_id", "driver", "team", "qualifying_time_s", "predicted_pace_s",
             "predicted_position"]
     path = os.path.join(base, "rankings")
-    run.ranking.select(*cols).write.mode("errorifexists").partitionBy("race_id").parquet(path)
+    clustered_write(run.ranking.select(*cols), path, ["race_id"])
     return with_bigint_race(spark.read.parquet(path)).select(*cols)
 
 

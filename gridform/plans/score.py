@@ -20,7 +20,7 @@ from gridform.operators.history import backtest_targets
 from gridform.operators.metrics import average_rank
 from gridform.operators.ranking import number_within, report_lines, score_order
 from gridform.plans.context import Context, with_bigint_race
-from gridform.plans.ingest import build_history, history_status, require_history
+from gridform.plans.ingest import build_history, clustered_write, history_status, require_history
 from gridform.session import materialize, run_dir
 
 SET_COLUMNS = ["race_id", "driver_id", "team", "qualifying_time_s", "qualifying_position",
@@ -145,7 +145,7 @@ def ranking_report(spark: SparkSession, root: str, out: str | None = None) -> Da
     written partitioned by race_id."""
     ranked = rank_scored(_scored(Context(spark, root)))
     path = os.path.join(run_dir(spark, "ranking_report", out), "report")
-    report_lines(ranked).write.mode("errorifexists").partitionBy("race_id").parquet(path)
+    clustered_write(report_lines(ranked), path, ["race_id"])
     return with_bigint_race(spark.read.parquet(path)).select("race_id", "section", "position", "line")
 
 
@@ -163,10 +163,10 @@ def run_score_pipeline(ctx: Context, settings: ScoreSettings = ScoreSettings(),
         "full_name", "driver_number", "team", "finish_position")
     ranked = rank_scored(_scored(ctx, settings, timeline=timeline))
     rankings = os.path.join(base, "rankings")
-    ranked.select(*RANKING_COLUMNS).write.mode("errorifexists").partitionBy("race_id").parquet(rankings)
+    clustered_write(ranked.select(*RANKING_COLUMNS), rankings, ["race_id"])
     stored = with_bigint_race(ctx.spark.read.parquet(rankings))
     report = os.path.join(base, "report")
-    report_lines(stored).write.mode("errorifexists").partitionBy("race_id").parquet(report)
+    clustered_write(report_lines(stored), report, ["race_id"])
     return stored.select(*RANKING_COLUMNS), base
 
 

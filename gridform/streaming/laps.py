@@ -24,10 +24,13 @@ from pyspark.sql.streaming import StreamingQuery
 from gridform.operators.cleaning import current_laps
 from gridform.schemas import LAP_TIMINGS
 from gridform.session import ensure_checkpoint_dir
+from gridform.sources.tables import bounded_broadcast
 
 UPSERT_COLUMNS = ["race_id", "driver_id", "lap_number", "lap_id", "stint", "lap_time_ms",
                   "sector1_ms", "sector2_ms", "sector3_ms", "lap_start", "received_at"]
 BOARD_COLUMNS = ["race_id", "driver_id", "laps_done", "last_lap_start", "running_position"]
+# Largest set of touched races per batch that is broadcast to prune the scan.
+MAX_TOUCHED_BROADCAST = 100_000
 WINDOW_COLUMNS = ["race_id", "driver_id", "window_start", "window_end", "laps", "mean_lap_s",
                   "best_lap_s"]
 
@@ -54,7 +57,8 @@ def _replace_races(merged: DataFrame, target: str) -> None:
     cuts its lineage from the target's files (which the overwrite replaces)
     and keeps the batch durable if an executor is lost during the write."""
     stored = merged.checkpoint(eager=True)
-    (stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (stored.hint("rebalance", "race_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("race_id").parquet(target))
 
 
@@ -68,9 +72,9 @@ def _touched(existing_path: str, batch: DataFrame) -> DataFrame:
     spark = batch.sparkSession
     races = batch.select("race_id").distinct()
     existing = _read_races(spark, existing_path)
-    # A broadcast semi join on the partition column lets the scan prune to
-    # the touched race folders.
-    return existing.join(F.broadcast(races), "race_id", "left_semi")
+    # A semi join on the partition column: when the touched races are few
+    # enough to broadcast, the scan prunes to their folders.
+    return existing.join(bounded_broadcast(races, MAX_TOUCHED_BROADCAST), "race_id", "left_semi")
 
 
 class LapUpsert:
