@@ -42,23 +42,27 @@ def current_laps(laps: DataFrame) -> DataFrame:
     )
 
 
-def superseded_deliveries(laps: DataFrame) -> DataFrame:
-    """Quarantine of the feed: every row that is not a current lap, with a
-    reason: ``no_driver`` (null driver), ``repeat`` (an exact re-delivery of the
-    current row, same ``lap_id``) or ``superseded`` (an older delivery replaced
-    by a correction)."""
-    no_driver = laps.where(F.col("driver_id").isNull()).withColumn("reason", F.lit("no_driver"))
-    ranked = laps.where(F.col("driver_id").isNotNull()).withColumn(
-        "_delivery", F.row_number().over(_latest_delivery_first()))
-    winner = F.first("lap_id").over(_latest_delivery_first())
-    rest = (
-        ranked.withColumn("_winner", winner)
-        .where(F.col("_delivery") > 1)
-        .withColumn("reason", F.when(F.col("lap_id") == F.col("_winner"), F.lit("repeat"))
-                    .otherwise(F.lit("superseded")))
-        .drop("_delivery", "_winner")
-    )
-    return no_driver.unionByName(rest)
+def superseded_deliveries(laps: DataFrame, current: DataFrame) -> DataFrame:
+    """Quarantine of the feed: one row per delivery (``lap_id``) that is not a
+    current lap, with ``copies`` and a ``reason``: ``no_driver`` (null driver),
+    ``superseded`` (an older delivery replaced by a correction) or ``repeat``
+    (extra copies of the kept delivery; ``copies`` counts the extras).
+
+    Copies collapse first in a partial aggregate on ``lap_id``, so a delivery
+    repeated any number of times costs one row per map task before the
+    shuffle; deliveries are then matched to the kept ``lap_id`` of their key.
+    """
+    others = [c for c in laps.columns if c != "lap_id"]
+    deliveries = laps.groupBy("lap_id").agg(*[F.first(c).alias(c) for c in others],
+                                            F.count(F.lit(1)).alias("copies"))
+    no_driver = deliveries.where(F.col("driver_id").isNull()).withColumn("reason", F.lit("no_driver"))
+    kept = current.select(*LAP_KEY, F.col("lap_id").alias("_kept"))
+    matched = deliveries.where(F.col("driver_id").isNotNull()).join(kept, LAP_KEY, "left")
+    superseded = matched.where(F.col("lap_id") != F.col("_kept")).withColumn("reason", F.lit("superseded"))
+    repeats = (matched.where((F.col("lap_id") == F.col("_kept")) & (F.col("copies") > 1))
+               .withColumn("copies", F.col("copies") - 1).withColumn("reason", F.lit("repeat")))
+    cols = ["lap_id", *others, "copies", "reason"]
+    return no_driver.select(*cols).unionByName(superseded.select(*cols)).unionByName(repeats.select(*cols))
 
 
 def clean_laps(current: DataFrame, strict: bool = False, absent: list[str] | None = None,
@@ -77,7 +81,11 @@ def clean_laps(current: DataFrame, strict: bool = False, absent: list[str] | Non
         needed += [c for c in SECTOR_COLUMNS if c not in absent]
     cond = F.lit(True)
     for c in needed:
-        cond = cond & F.col(c).isNotNull()
+        present = F.col(c).isNotNull()
+        if c in SECTOR_COLUMNS and "absent_sectors" in current.columns:
+            # Rows from a session without this sector column keep the lap.
+            present = present | F.array_contains("absent_sectors", c)
+        cond = cond & present
     out = current.where(cond).select(
         "race_id", "driver_id", "lap_number", "stint",
         ms_to_seconds("lap_time_ms").alias("lap_time_s"),

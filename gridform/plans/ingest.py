@@ -55,11 +55,13 @@ def lap_feed_ingest(spark: SparkSession, root: str, out: str | None = None) -> D
     base = run_dir(spark, "lap_feed_ingest", out)
     current = cleaning.current_laps(laps).withColumn(
         "is_usable", F.col("lap_time_ms").isNotNull() & F.col("stint").isNotNull())
-    quarantine = cleaning.superseded_deliveries(laps)
+    stored = with_bigint_race(_write_read(current, os.path.join(base, "laps"), ["race_id"]))
+    # The quarantine matches deliveries against the stored current laps, so
+    # the feed is reduced to current laps only once.
+    quarantine = cleaning.superseded_deliveries(laps, stored)
     quarantine.write.mode("errorifexists").partitionBy("reason").parquet(os.path.join(base, "quarantine"))
-    stored = _write_read(current, os.path.join(base, "laps"), ["race_id"])
     cols = [f.name for f in LAP_TIMINGS.fields] + ["is_usable"]
-    return with_bigint_race(stored).select(*cols)
+    return stored.select(*cols)
 
 
 def classification_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -73,6 +73,32 @@ def read_table(spark: SparkSession, root: str, name: str,
     return spark.read.schema(schema).parquet(path)
 
 
+def read_lap_sessions(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """Several lap files whose columns vary, as one table.
+
+    Each file is read on its own with the tolerant projection (a missing
+    required column is an error naming it, a missing optional one a typed
+    null) and the results are unioned by name, repeats kept.  Which sector
+    columns each file lacks is kept per row in ``absent_sectors``, so strict
+    cleaning can ignore a sector a session never had instead of dropping all
+    of its laps."""
+    schema = SCHEMAS["lap_timings"]
+    required = REQUIRED["lap_timings"]
+    optional = [f.name for f in schema.fields if f.name not in required]
+    frames = []
+    for path in paths:
+        raw = spark.read.parquet(path)
+        missing = [c for c in ("sector1_ms", "sector2_ms", "sector3_ms") if c not in raw.columns]
+        frames.append(tolerant_select(raw, required, optional, schema).withColumn(
+            "absent_sectors", F.array(*[F.lit(c) for c in missing]).cast("array<string>")))
+    if not frames:
+        raise ValueError("no lap files given")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Mark ``df`` for a broadcast join only after checking it has at most
     ``max_rows`` rows; a larger side is left to the planner (sort-merge or a

@@ -38,8 +38,11 @@ def test_current_laps_collapse_copies_and_apply_corrections(spark):
     laps = laps_frame(spark, rows + [copy, copy, tuple(late_fix), tuple(tie), tuple(no_driver)])
     cur = {r.lap_number: (r.lap_id, r.lap_time_ms) for r in current_laps(laps).collect()}
     assert cur == {1: (rows[0][0], 90_000), 2: (999_999, 95_000), 3: (tie[0], 93_000)}
-    reasons = sorted(r.reason for r in superseded_deliveries(laps).collect())
-    assert reasons == ["no_driver", "repeat", "repeat", "superseded", "superseded"]
+    quarantine = superseded_deliveries(laps, current_laps(laps)).collect()
+    by_reason = {}
+    for r in quarantine:
+        by_reason[r.reason] = by_reason.get(r.reason, 0) + r.copies
+    assert by_reason == {"no_driver": 1, "repeat": 2, "superseded": 2}
 
 
 def test_current_laps_independent_of_order_and_partitioning(spark):
@@ -106,3 +109,33 @@ def test_no_python_evaluation_in_cleaning(spark):
     plan = clean_laps(cur)._jdf.queryExecution().executedPlan().toString()
     assert "PythonEval" not in plan and "ArrowEval" not in plan
     assert F is not None
+
+
+def test_quarantine_accounts_for_every_row(spark, data_dir):
+    import os
+
+    from gridform.sources.tables import read_table
+
+    laps = read_table(spark, os.path.join(data_dir, "odd"), "lap_timings")
+    cur = current_laps(laps)
+    quarantined = superseded_deliveries(laps, cur).agg(F.sum("copies")).first()[0]
+    assert cur.count() + quarantined == laps.count()
+
+
+def test_sessions_with_different_columns(spark, scratch):
+    import os
+
+    from gridform.sources.tables import read_lap_sessions
+
+    full = laps_frame(spark, lap_rows(1, 7, [[90, 91, 92]]))
+    full.write.parquet(os.path.join(scratch, "a"))
+    full.withColumn("race_id", F.lit(2).cast("bigint")).drop("sector2_ms", "compound").write.parquet(
+        os.path.join(scratch, "b"))
+    both = read_lap_sessions(spark, [os.path.join(scratch, "a"), os.path.join(scratch, "b")])
+    assert both.count() == 6 and both.where(F.col("compound").isNull()).count() == 3
+    strict = clean_laps(current_laps(both), strict=True)
+    assert strict.groupBy("race_id").count().orderBy("race_id").collect() == [(1, 3), (2, 3)]
+    assert strict.where("race_id = 2").first().sector2_s is None
+    full.drop("stint").write.parquet(os.path.join(scratch, "c"))
+    with pytest.raises(ValueError, match="stint"):
+        read_lap_sessions(spark, [os.path.join(scratch, "c")])
