@@ -130,3 +130,16 @@ def season_form_trajectory(spark: SparkSession, root: str) -> DataFrame:
     timeline = ctx.lenient_features.join(
         ctx.tables.calendar.select("race_id", *SEASON, "race_seq"), "race_id")
     return form.season_form_trajectory(timeline)
+
+
+def pace_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Each scheduled race's timed entrants ordered by average lap time so far
+    in the season (lenient laps, plain mean over history races), newcomers
+    last, then by grid position and driver: the simplest form ranking."""
+    from gridform.operators.ranking import number_within
+
+    out = _entrant_form(Context(spark, root))
+    order = [F.col("season_avg_lap_s").asc_nulls_last(), F.col("qualifying_position").asc_nulls_last(),
+             F.col("driver_id").asc()]
+    return number_within(out, order, "pace_position").select(
+        "race_id", "driver_id", "driver", "season_avg_lap_s", "qualifying_position", "pace_position")

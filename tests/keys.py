@@ -71,4 +71,5 @@ KEYS = {
     "schema_tolerant_read": [],
     "score_ranking_reliability_forward": ["race_id", "driver_id"],
     "model_ranking_no_label_feature": ["race_id", "driver_id"],
+    "pace_ranking": ["race_id", "driver_id"],
 }
