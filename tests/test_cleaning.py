@@ -108,7 +108,6 @@ def test_no_python_evaluation_in_cleaning(spark):
     cur = current_laps(laps_frame(spark, lap_rows(1, 7, [[90, 91]])))
     plan = clean_laps(cur)._jdf.queryExecution().executedPlan().toString()
     assert "PythonEval" not in plan and "ArrowEval" not in plan
-    assert F is not None
 
 
 def test_quarantine_accounts_for_every_row(spark, data_dir):

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from gridform.operators.cleaning import clean_laps, current_laps
 from gridform.operators.features import driver_race_stats, stint_head_tail
@@ -96,4 +95,3 @@ def test_one_shuffle_of_clean_laps(spark):
     # One exchange reduces deliveries to current laps, one feeds the stint
     # windows and the per-driver aggregate together.
     assert plan.count("Exchange hashpartitioning") == 2
-    assert F is not None

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from gridform.config import ScoreSettings
 from gridform.operators.ranking import number_within, report_lines, score_order, top_k
@@ -99,4 +98,3 @@ def test_report_lines(spark):
                                    "| Score: 0.0312")
     assert lines[("full", 2)] == " 2. ABC | NA                       | A very long team name indeed | Score: NA"
     assert lines[("top10", 2)].endswith("| Q Pos: NA | Score: NA")
-    assert F is not None
