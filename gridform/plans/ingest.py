@@ -142,7 +142,7 @@ def tolerant_history_load(spark: SparkSession, root: str) -> DataFrame:
 def history_status(ctx: Context, target_races: DataFrame | None = None) -> DataFrame:
     cal = ctx.tables.calendar
     req = history_requests(cal, ctx.targets if target_races is None else target_races)
-    with_rows = ctx.lenient_stats.select("race_id").distinct().withColumn("_has", F.lit(True))
+    with_rows = ctx.lenient_features.select("race_id").distinct().withColumn("_has", F.lit(True))
     flagged = req.join(with_rows, "race_id", "left").withColumn(
         "used", (F.col("status") == "completed") & F.coalesce(F.col("_has"), F.lit(False)))
     any_used = F.max(F.col("used").cast("int")).over(Window.partitionBy("target_race_id"))

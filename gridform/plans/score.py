@@ -17,7 +17,7 @@ from gridform.operators.entrants import (
 )
 from gridform.operators.entrants import prediction_set_score as build_set
 from gridform.operators.history import backtest_targets
-from gridform.operators.metrics import average_rank
+from gridform.operators.metrics import average_rank, pearson
 from gridform.operators.ranking import number_within, report_lines, score_order
 from gridform.plans.context import Context, with_bigint_race
 from gridform.plans.ingest import build_history, clustered_write, history_status, require_history
@@ -196,7 +196,6 @@ def rank_agreement(compared: DataFrame) -> DataFrame:
     ranked = average_rank(compared, "finish_position", "_finish_rank")
     return ranked.groupBy("race_id").agg(
         F.count(F.lit(1)).alias("compared"),
-        F.when(F.count(F.lit(1)) >= 2, F.corr(F.col("predicted_position").cast("double"),
-                                              F.col("_finish_rank"))).alias("spearman"),
+        pearson("predicted_position", "_finish_rank").alias("spearman"),
         F.count(F.when((F.col("predicted_position") <= 3) & (F.col("finish_position") <= 3),
                        F.lit(1))).alias("podium_hits"))

@@ -30,3 +30,14 @@ def test_target_without_usable_history_fails(spark):
 def test_backtest_targets_need_an_earlier_completed_round(spark):
     cal = calendar(spark, [(1, 1, "completed"), (2, 2, "completed"), (3, 3, "cancelled"), (4, 4, "scheduled")])
     assert [r.race_id for r in backtest_targets(cal).collect()] == [2]
+
+
+def test_rank_correlation_with_ties_and_constants(spark):
+    from gridform.operators.metrics import spearman
+
+    df = spark.createDataFrame([(1, 1.0, 10.0), (1, 2.0, 20.0), (1, 3.0, 20.0), (2, 1.0, 5.0), (2, 2.0, 5.0),
+                                (3, 1.0, 1.0)], "race_id bigint, a double, b double")
+    got = {r.race_id: r.spearman for r in spearman(df, "a", "b").collect()}
+    # Race 1: ranks (1, 2, 3) against (1, 2.5, 2.5).
+    assert got[1] == pytest.approx(0.8660254, abs=1e-6)
+    assert got[2] is None and got[3] is None
