@@ -72,4 +72,7 @@ KEYS = {
     "score_ranking_reliability_forward": ["race_id", "driver_id"],
     "model_ranking_no_label_feature": ["race_id", "driver_id"],
     "pace_ranking": ["race_id", "driver_id"],
+    "stint_compound_pace": ["race_id", "compound"],
+    "team_mate_gap": ["race_id", "team"],
+    "grid_to_finish_gain": ["race_id", "driver_id"],
 }
