@@ -2,24 +2,27 @@
 against finish.
 
 Each is a chain of partial-aggregating group-bys; none forms pairs of drivers
-or keeps a whole group in one window, so a team, compound or driver holding a
-large share of the rows still costs one small row per map task before the
-shuffle.
+or keeps a group's laps in one window (the only window runs over one row per
+stint), so a team, compound or driver holding a large share of the rows still
+costs one small row per map task before the shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridform.functions.columns import lenient_number
-from gridform.operators.features import STINT_KEY, STINT_PACE_MIN_LAPS
+from gridform.operators.features import DRIVER_RACE_KEY, STINT_KEY, STINT_PACE_MIN_LAPS
 from gridform.operators.history import SEASON
 
 # Tyre compounds a timing feed names; any other text (blank, a misspelling, a
 # test or prototype label) is read as the unknown compound.
 COMPOUNDS = ["SOFT", "MEDIUM", "HARD", "INTERMEDIATE", "WET"]
 UNKNOWN_COMPOUND = "UNKNOWN"
+# Rank accuracy of the typical (median) lap: exact for up to this many laps
+# per driver and race, within 1/accuracy of the rank beyond.
+MEDIAN_ACCURACY = 10_000
 
 
 def normalised_compound(col: str = "compound") -> F.Column:
@@ -96,3 +99,32 @@ def grid_to_finish_gain(results: DataFrame, calendar: DataFrame) -> DataFrame:
         F.avg("positions_gained").alias("season_avg_gained"),
         F.count("positions_gained").alias("season_races_compared"))
     return rows.join(season, [*SEASON, "driver_id"])
+
+
+def pit_loss(clean: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
+    """Per race and driver with clean laps: the typical lap (lower median of
+    the clean laps), the stops (a stint followed by another), and the time
+    lost per stop: the stint's last clean lap (in-lap) plus the next stint's
+    first clean lap (out-lap), minus twice the typical lap.  ``stops`` is 0
+    and the losses null for a driver who never changed stint.
+
+    Laps are reduced per stint and per driver-race in partial aggregates
+    (the median is a mergeable quantile sketch), so only a few rows per
+    driver and race reach the window that pairs each stint with the next."""
+    t = F.col("lap_time_s")
+    ends = clean.groupBy(*STINT_KEY).agg(F.max_by(t, "lap_number").alias("in_lap_s"),
+                                         F.min_by(t, "lap_number").alias("out_lap_s"))
+    typical = clean.groupBy(*DRIVER_RACE_KEY).agg(
+        F.percentile_approx(t, 0.5, accuracy).alias("median_lap_s"),
+        F.count(F.lit(1)).alias("clean_laps"))
+    following = Window.partitionBy(*DRIVER_RACE_KEY).orderBy("stint")
+    stops = (ends.withColumn("next_out_lap_s", F.lead("out_lap_s").over(following))
+             .where(F.col("next_out_lap_s").isNotNull())
+             .join(typical.select(*DRIVER_RACE_KEY, "median_lap_s"), DRIVER_RACE_KEY)
+             .select(*DRIVER_RACE_KEY, (F.col("in_lap_s") + F.col("next_out_lap_s")
+                                        - 2 * F.col("median_lap_s")).alias("loss_s")))
+    losses = stops.groupBy(*DRIVER_RACE_KEY).agg(
+        F.count(F.lit(1)).alias("stops"), F.sum("loss_s").alias("total_pit_loss_s"),
+        F.avg("loss_s").alias("avg_pit_loss_s"))
+    return (typical.join(losses, DRIVER_RACE_KEY, "left")
+            .withColumn("stops", F.coalesce(F.col("stops"), F.lit(0)).cast("bigint")))

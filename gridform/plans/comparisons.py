@@ -12,6 +12,8 @@ COMPOUND_PACE_COLUMNS = ["race_id", "compound", "stints", "drivers", "laps", "av
                          "best_stint_pace_s"]
 TEAM_MATE_COLUMNS = ["race_id", "team", "drivers", "fastest_driver_id", "fastest_avg_lap_s",
                      "slowest_avg_lap_s", "gap_s"]
+PIT_LOSS_COLUMNS = ["race_id", "driver_id", "clean_laps", "median_lap_s", "stops", "total_pit_loss_s",
+                    "avg_pit_loss_s"]
 GAIN_COLUMNS = ["race_id", "championship", "season", "driver_id", "driver", "team", "grid",
                 "finish_position", "positions_gained", "season_avg_gained", "season_races_compared"]
 
@@ -31,6 +33,13 @@ def team_mate_gap(spark: SparkSession, root: str) -> DataFrame:
     return comparisons.team_mate_gap(Context(spark, root).lenient_features).select(*TEAM_MATE_COLUMNS)
 
 
+def pit_loss_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Per race and driver: time lost at each stint change (in-lap plus
+    out-lap against the driver's typical lap) over lenient clean laps, to
+    size pit-stop cost."""
+    return comparisons.pit_loss(Context(spark, root).lenient).select(*PIT_LOSS_COLUMNS)
+
+
 def grid_to_finish_gain(spark: SparkSession, root: str) -> DataFrame:
     """Per completed race and driver: places gained from grid to finish, and
     the driver's mean gain over the season's completed races."""

@@ -75,4 +75,5 @@ KEYS = {
     "stint_compound_pace": ["race_id", "compound"],
     "team_mate_gap": ["race_id", "team"],
     "grid_to_finish_gain": ["race_id", "driver_id"],
+    "pit_loss_estimate": ["race_id", "driver_id"],
 }

@@ -7,6 +7,7 @@ from gridform.operators.comparisons import (
     compound_stints,
     grid_to_finish_gain,
     normalised_compound,
+    pit_loss,
     stint_compound_pace,
     team_mate_gap,
 )
@@ -115,3 +116,22 @@ def test_grid_to_finish_gain(spark):
     assert got[(2, 8)].positions_gained is None
     assert got[(1, 7)].season_avg_gained == 2.0 and got[(1, 7)].season_races_compared == 1
     assert got[(2, 8)].season_avg_gained == 0.0 and got[(2, 8)].season_races_compared == 1
+
+
+LAP_TIME = 7  # position of ``lap_time_ms`` in a lap row
+
+
+def test_pit_loss_hand_case(spark):
+    odd_laps = lap_rows(1, 7, [[90, 91, 92, 100], [110, 92, 92]])        # 7 laps: median 92
+    even_laps = lap_rows(1, 8, [[90, 94], [1, 1], [96, 98]])             # stint 2 has no lap time
+    even_laps = [tuple(list(r[:LAP_TIME]) + [None] + list(r[LAP_TIME + 1:])) if r[6] == 2 else r
+                 for r in even_laps]
+    one_stint = lap_rows(1, 9, [[95, 96, 97]])
+    clean = clean_laps(current_laps(laps_frame(spark, odd_laps + even_laps + one_stint)))
+    got = {r.driver_id: r for r in pit_loss(clean).collect()}
+    assert got[7].median_lap_s == 92.0 and got[7].stops == 1
+    assert got[7].total_pit_loss_s == pytest.approx(100 + 110 - 2 * 92)
+    # Four laps: the lower median; stint 1 pairs with stint 3 as stint 2 is dropped.
+    assert got[8].clean_laps == 4 and got[8].median_lap_s == 94.0 and got[8].stops == 1
+    assert got[8].avg_pit_loss_s == pytest.approx(94 + 96 - 2 * 94)
+    assert got[9].stops == 0 and got[9].total_pit_loss_s is None and got[9].avg_pit_loss_s is None
