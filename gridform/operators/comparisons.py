@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gridform.functions.columns import lenient_number
 from gridform.operators.features import DRIVER_RACE_KEY, STINT_KEY, STINT_PACE_MIN_LAPS
 from gridform.operators.history import SEASON
+from gridform.operators.ranking import number_within
 
 # Tyre compounds a timing feed names; any other text (blank, a misspelling, a
 # test or prototype label) is read as the unknown compound.
@@ -128,3 +129,40 @@ def pit_loss(clean: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
         F.avg("loss_s").alias("avg_pit_loss_s"))
     return (typical.join(losses, DRIVER_RACE_KEY, "left")
             .withColumn("stops", F.coalesce(F.col("stops"), F.lit(0)).cast("bigint")))
+
+
+def theoretical_best_lap(clean: DataFrame) -> DataFrame:
+    """Per race and driver with clean laps: the best lap, the best time in each
+    sector over all clean laps, their sum (null when a sector has no time)
+    and how far the best lap is from that sum."""
+    best = clean.groupBy(*DRIVER_RACE_KEY).agg(
+        F.min("lap_time_s").alias("best_lap_s"),
+        *[F.min(f"sector{i}_s").alias(f"best_sector{i}_s") for i in (1, 2, 3)])
+    ideal = F.col("best_sector1_s") + F.col("best_sector2_s") + F.col("best_sector3_s")
+    return (best.withColumn("theoretical_best_s", ideal)
+            .withColumn("gap_to_theoretical_s", F.col("best_lap_s") - F.col("theoretical_best_s")))
+
+
+def season_standings(results: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Driver standings of each championship season over its completed races:
+    points, wins, podiums, races classified and best finish, and the
+    standing position (more points, then more wins, then more podiums, then
+    the better best finish, then the smaller driver id).  The latest
+    non-null team of the season is shown.
+
+    Results are first aggregated per (championship, season, driver); only
+    those rows, one per driver, are ranked per season."""
+    done = calendar.where(F.col("status") == "completed").select("race_id", *SEASON, "race_seq")
+    rows = (results.dropDuplicates(["race_id", "driver_id"]).join(done, "race_id")
+            .withColumn("finish_position", lenient_number("position")))
+    pos = F.col("finish_position")
+    totals = rows.groupBy(*SEASON, "driver_id").agg(
+        F.sum("points").alias("points"),
+        F.count(F.when(pos == 1, F.lit(1))).alias("wins"),
+        F.count(F.when(pos <= 3, F.lit(1))).alias("podiums"),
+        F.count(F.lit(1)).alias("races"),
+        F.min(pos).alias("best_finish"),
+        F.max_by("team", F.when(F.col("team").isNotNull(), F.col("race_seq"))).alias("team"))
+    order = [F.col("points").desc(), F.col("wins").desc(), F.col("podiums").desc(),
+             F.col("best_finish").asc_nulls_last(), F.col("driver_id").asc()]
+    return number_within(totals, order, "standing", by=SEASON)

@@ -14,6 +14,10 @@ TEAM_MATE_COLUMNS = ["race_id", "team", "drivers", "fastest_driver_id", "fastest
                      "slowest_avg_lap_s", "gap_s"]
 PIT_LOSS_COLUMNS = ["race_id", "driver_id", "clean_laps", "median_lap_s", "stops", "total_pit_loss_s",
                     "avg_pit_loss_s"]
+BEST_LAP_COLUMNS = ["race_id", "driver_id", "best_lap_s", "best_sector1_s", "best_sector2_s",
+                    "best_sector3_s", "theoretical_best_s", "gap_to_theoretical_s"]
+STANDINGS_COLUMNS = ["championship", "season", "driver_id", "team", "points", "wins", "podiums", "races",
+                     "best_finish", "standing"]
 GAIN_COLUMNS = ["race_id", "championship", "season", "driver_id", "driver", "team", "grid",
                 "finish_position", "positions_gained", "season_avg_gained", "season_races_compared"]
 
@@ -45,3 +49,15 @@ def grid_to_finish_gain(spark: SparkSession, root: str) -> DataFrame:
     the driver's mean gain over the season's completed races."""
     ctx = Context(spark, root)
     return comparisons.grid_to_finish_gain(ctx.tables.results, ctx.tables.calendar).select(*GAIN_COLUMNS)
+
+
+def theoretical_best_lap(spark: SparkSession, root: str) -> DataFrame:
+    """Per race and driver: the best lap against the sum of the best sectors
+    over lenient clean laps, the time a perfect lap would have saved."""
+    return comparisons.theoretical_best_lap(Context(spark, root).lenient).select(*BEST_LAP_COLUMNS)
+
+
+def season_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Driver standings of every championship season over its completed races."""
+    ctx = Context(spark, root)
+    return comparisons.season_standings(ctx.tables.results, ctx.tables.calendar).select(*STANDINGS_COLUMNS)

@@ -76,4 +76,6 @@ KEYS = {
     "team_mate_gap": ["race_id", "team"],
     "grid_to_finish_gain": ["race_id", "driver_id"],
     "pit_loss_estimate": ["race_id", "driver_id"],
+    "theoretical_best_lap": ["race_id", "driver_id"],
+    "season_standings": ["championship", "season", "driver_id"],
 }

@@ -8,8 +8,10 @@ from gridform.operators.comparisons import (
     grid_to_finish_gain,
     normalised_compound,
     pit_loss,
+    season_standings,
     stint_compound_pace,
     team_mate_gap,
+    theoretical_best_lap,
 )
 from gridform.schemas import RACE_CALENDAR, RACE_CLASSIFICATION
 from tests.builders import lap_rows, laps_frame
@@ -135,3 +137,44 @@ def test_pit_loss_hand_case(spark):
     assert got[8].clean_laps == 4 and got[8].median_lap_s == 94.0 and got[8].stops == 1
     assert got[8].avg_pit_loss_s == pytest.approx(94 + 96 - 2 * 94)
     assert got[9].stops == 0 and got[9].total_pit_loss_s is None and got[9].avg_pit_loss_s is None
+
+
+SECTOR1 = 8  # position of ``sector1_ms`` in a lap row
+
+
+def test_theoretical_best_lap(spark):
+    rows = lap_rows(1, 7, [[92, 90, 91]])
+    # Lap 3 gets a fast first sector; driver 8 never has a first-sector time.
+    rows[2] = tuple(list(rows[2][:SECTOR1]) + [10_000] + list(rows[2][SECTOR1 + 1:]))
+    no_s1 = [tuple(list(r[:SECTOR1]) + [None] + list(r[SECTOR1 + 1:])) for r in lap_rows(1, 8, [[95, 96]])]
+    clean = clean_laps(current_laps(laps_frame(spark, rows + no_s1)))
+    got = {r.driver_id: r for r in theoretical_best_lap(clean).collect()}
+    seven = got[7]
+    assert seven.best_lap_s == 90.0 and seven.best_sector1_s == 10.0
+    assert seven.best_sector2_s == 45.0 and seven.best_sector3_s == 22.5
+    assert seven.theoretical_best_s == pytest.approx(77.5)
+    assert seven.gap_to_theoretical_s == pytest.approx(12.5)
+    assert got[8].best_sector1_s is None and got[8].theoretical_best_s is None
+
+
+def scored(race_id, driver_id, position, points, team="A"):
+    return (race_id, driver_id, f"D{driver_id}", f"Driver {driver_id}", str(driver_id), team, position, 1,
+            "Finished", points)
+
+
+def test_season_standings(spark):
+    calendar = calendar_frame(spark, [(1, 1, "completed"), (2, 2, "completed"), (3, 3, "scheduled")])
+    results = spark.createDataFrame([
+        scored(1, 7, "1", 25.0), scored(1, 7, "1", 25.0),   # an exact repeat
+        scored(2, 7, "DNF", 0.0),
+        scored(1, 8, "2", 18.0), scored(2, 8, "3", 7.0, team=None),
+        scored(1, 9, "3", 15.0, team="B"), scored(2, 9, "2", 10.0, team="C"),
+        scored(3, 9, "1", 25.0),                            # not a completed race
+    ], RACE_CLASSIFICATION)
+    got = {r.driver_id: r for r in season_standings(results, calendar).collect()}
+    # 7 and 8 tie on 25 points; 7 has the win.
+    assert [got[d].standing for d in (7, 8, 9)] == [1, 2, 3]
+    assert (got[7].points, got[7].wins, got[7].podiums, got[7].races, got[7].best_finish) == (25.0, 1, 1, 2, 1.0)
+    assert (got[8].wins, got[8].podiums) == (0, 2)
+    # The latest known team: a null team in the last race does not hide the earlier one.
+    assert got[8].team == "A" and got[9].team == "C"
