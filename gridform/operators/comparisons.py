@@ -143,6 +143,26 @@ def theoretical_best_lap(clean: DataFrame) -> DataFrame:
             .withColumn("gap_to_theoretical_s", F.col("best_lap_s") - F.col("theoretical_best_s")))
 
 
+def completed_results(results: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Result rows of completed races (exact repeats collapsed) with the
+    race's championship, season and round and a numeric finish position."""
+    done = calendar.where(F.col("status") == "completed").select("race_id", *SEASON, "race_seq")
+    return (results.dropDuplicates(["race_id", "driver_id"]).join(done, "race_id")
+            .withColumn("finish_position", lenient_number("position")))
+
+
+def _standing_totals(pos: F.Column) -> list[F.Column]:
+    return [F.sum("points").alias("points"),
+            F.count(F.when(pos == 1, F.lit(1))).alias("wins"),
+            F.count(F.when(pos <= 3, F.lit(1))).alias("podiums"),
+            F.min(pos).alias("best_finish")]
+
+
+def _standing_order(tie_break: str) -> list[F.Column]:
+    return [F.col("points").desc(), F.col("wins").desc(), F.col("podiums").desc(),
+            F.col("best_finish").asc_nulls_last(), F.col(tie_break).asc()]
+
+
 def season_standings(results: DataFrame, calendar: DataFrame) -> DataFrame:
     """Driver standings of each championship season over its completed races:
     points, wins, podiums, races classified and best finish, and the
@@ -152,17 +172,35 @@ def season_standings(results: DataFrame, calendar: DataFrame) -> DataFrame:
 
     Results are first aggregated per (championship, season, driver); only
     those rows, one per driver, are ranked per season."""
-    done = calendar.where(F.col("status") == "completed").select("race_id", *SEASON, "race_seq")
-    rows = (results.dropDuplicates(["race_id", "driver_id"]).join(done, "race_id")
-            .withColumn("finish_position", lenient_number("position")))
-    pos = F.col("finish_position")
+    rows = completed_results(results, calendar)
     totals = rows.groupBy(*SEASON, "driver_id").agg(
-        F.sum("points").alias("points"),
-        F.count(F.when(pos == 1, F.lit(1))).alias("wins"),
-        F.count(F.when(pos <= 3, F.lit(1))).alias("podiums"),
+        *_standing_totals(F.col("finish_position")),
         F.count(F.lit(1)).alias("races"),
-        F.min(pos).alias("best_finish"),
         F.max_by("team", F.when(F.col("team").isNotNull(), F.col("race_seq"))).alias("team"))
-    order = [F.col("points").desc(), F.col("wins").desc(), F.col("podiums").desc(),
-             F.col("best_finish").asc_nulls_last(), F.col("driver_id").asc()]
-    return number_within(totals, order, "standing", by=SEASON)
+    return number_within(totals, _standing_order("driver_id"), "standing", by=SEASON)
+
+
+def team_standings(results: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Team standings of each championship season over its completed races.
+    Each result counts for the team named in that result row (rows without
+    a team are left out), so a driver who changed team scores for both:
+    points, wins, podiums, entries, distinct drivers and best finish, ranked
+    as the driver standings with the team name as the last tie-break."""
+    rows = completed_results(results, calendar).where(F.col("team").isNotNull())
+    totals = rows.groupBy(*SEASON, "team").agg(
+        *_standing_totals(F.col("finish_position")),
+        F.count(F.lit(1)).alias("entries"),
+        F.count_distinct("driver_id").alias("drivers"))
+    return number_within(totals, _standing_order("team"), "standing", by=SEASON)
+
+
+def qualifying_gap_to_fastest(entrants: DataFrame) -> DataFrame:
+    """Each timed entrant's gap to the fastest chosen qualifying time of its
+    race, in seconds and in percent of that time.  The chosen time is the
+    latest segment reached, as everywhere in the pipelines.  The per-race
+    minimum is an aggregate joined back, not a window over the field."""
+    fastest = entrants.groupBy("race_id").agg(F.min("qualifying_time_s").alias("fastest_time_s"))
+    gap = F.col("qualifying_time_s") - F.col("fastest_time_s")
+    return (entrants.join(fastest, "race_id")
+            .withColumn("gap_s", gap)
+            .withColumn("gap_pct", F.lit(100.0) * gap / F.col("fastest_time_s")))

@@ -18,6 +18,10 @@ BEST_LAP_COLUMNS = ["race_id", "driver_id", "best_lap_s", "best_sector1_s", "bes
                     "best_sector3_s", "theoretical_best_s", "gap_to_theoretical_s"]
 STANDINGS_COLUMNS = ["championship", "season", "driver_id", "team", "points", "wins", "podiums", "races",
                      "best_finish", "standing"]
+TEAM_STANDINGS_COLUMNS = ["championship", "season", "team", "points", "wins", "podiums", "entries",
+                          "drivers", "best_finish", "standing"]
+QUALIFYING_GAP_COLUMNS = ["race_id", "driver_id", "driver", "team", "qualifying_position",
+                          "qualifying_time_s", "fastest_time_s", "gap_s", "gap_pct"]
 GAIN_COLUMNS = ["race_id", "championship", "season", "driver_id", "driver", "team", "grid",
                 "finish_position", "positions_gained", "season_avg_gained", "season_races_compared"]
 
@@ -61,3 +65,14 @@ def season_standings(spark: SparkSession, root: str) -> DataFrame:
     """Driver standings of every championship season over its completed races."""
     ctx = Context(spark, root)
     return comparisons.season_standings(ctx.tables.results, ctx.tables.calendar).select(*STANDINGS_COLUMNS)
+
+
+def team_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Team standings of every championship season over its completed races."""
+    ctx = Context(spark, root)
+    return comparisons.team_standings(ctx.tables.results, ctx.tables.calendar).select(*TEAM_STANDINGS_COLUMNS)
+
+
+def qualifying_gap_to_fastest(spark: SparkSession, root: str) -> DataFrame:
+    """Per race and timed entrant: the gap to the field's fastest qualifying time."""
+    return comparisons.qualifying_gap_to_fastest(Context(spark, root).entrants).select(*QUALIFYING_GAP_COLUMNS)

@@ -78,4 +78,6 @@ KEYS = {
     "pit_loss_estimate": ["race_id", "driver_id"],
     "theoretical_best_lap": ["race_id", "driver_id"],
     "season_standings": ["championship", "season", "driver_id"],
+    "team_standings": ["championship", "season", "team"],
+    "qualifying_gap_to_fastest": ["race_id", "driver_id"],
 }

@@ -8,9 +8,11 @@ from gridform.operators.comparisons import (
     grid_to_finish_gain,
     normalised_compound,
     pit_loss,
+    qualifying_gap_to_fastest,
     season_standings,
     stint_compound_pace,
     team_mate_gap,
+    team_standings,
     theoretical_best_lap,
 )
 from gridform.schemas import RACE_CALENDAR, RACE_CLASSIFICATION
@@ -178,3 +180,31 @@ def test_season_standings(spark):
     assert (got[8].wins, got[8].podiums) == (0, 2)
     # The latest known team: a null team in the last race does not hide the earlier one.
     assert got[8].team == "A" and got[9].team == "C"
+
+
+def test_team_standings_credit_the_team_of_each_result(spark):
+    calendar = calendar_frame(spark, [(1, 1, "completed"), (2, 2, "completed"), (3, 3, "scheduled")])
+    results = spark.createDataFrame([
+        scored(1, 7, "1", 25.0, team="A"), scored(1, 7, "1", 25.0, team="A"),   # an exact repeat
+        scored(1, 8, "2", 18.0, team="B"),
+        scored(2, 7, "3", 15.0, team="B"),                                        # driver 7 changed team
+        scored(2, 8, "1", 25.0, team="B"),
+        scored(2, 9, "2", 18.0, team=None),                                       # no team: left out
+        scored(3, 8, "1", 25.0, team="A"),                                        # not completed
+    ], RACE_CLASSIFICATION)
+    got = {r.team: r for r in team_standings(results, calendar).collect()}
+    assert set(got) == {"A", "B"}
+    b, a = got["B"], got["A"]
+    assert (b.points, b.wins, b.podiums, b.entries, b.drivers, b.standing) == (58.0, 1, 3, 3, 2, 1)
+    assert (a.points, a.wins, a.entries, a.drivers, a.best_finish, a.standing) == (25.0, 1, 1, 1, 1.0, 2)
+
+
+def test_qualifying_gap_to_fastest(spark):
+    entrants = spark.createDataFrame(
+        [(1, 7, 80.0), (1, 8, 80.8), (1, 9, 84.0), (2, 7, 100.0)],
+        "race_id bigint, driver_id bigint, qualifying_time_s double")
+    got = {(r.race_id, r.driver_id): r for r in qualifying_gap_to_fastest(entrants).collect()}
+    assert got[(1, 7)].gap_s == 0.0 and got[(1, 7)].fastest_time_s == 80.0
+    assert got[(1, 8)].gap_s == pytest.approx(0.8) and got[(1, 8)].gap_pct == pytest.approx(1.0)
+    assert got[(1, 9)].gap_pct == pytest.approx(5.0)
+    assert got[(2, 7)].gap_s == 0.0 and got[(2, 7)].gap_pct == 0.0
