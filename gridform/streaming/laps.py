@@ -89,18 +89,23 @@ class LapUpsert:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ensure_checkpoint_dir(spark)
-        fresh = current_laps(batch).select(*UPSERT_COLUMNS)
-        if fresh.isEmpty():
-            return
-        if path_exists(spark, self.target):
-            before = _touched(self.target, fresh).select(*UPSERT_COLUMNS)
-            merged = current_laps(before.unionByName(fresh))
-        else:
-            merged = fresh
-        _replace_races(merged.select(*UPSERT_COLUMNS), self.target)
-        if self.after is not None:
-            touched = _touched(self.target, fresh).select(*UPSERT_COLUMNS)
-            self.after(touched)
+        # The batch's current laps are read by several actions (the empty
+        # check, the touched races, the merge): cache them for this batch.
+        fresh = current_laps(batch).select(*UPSERT_COLUMNS).persist()
+        try:
+            if fresh.isEmpty():
+                return
+            if path_exists(spark, self.target):
+                before = _touched(self.target, fresh).select(*UPSERT_COLUMNS)
+                merged = current_laps(before.unionByName(fresh))
+            else:
+                merged = fresh
+            _replace_races(merged.select(*UPSERT_COLUMNS), self.target)
+            if self.after is not None:
+                touched = _touched(self.target, fresh).select(*UPSERT_COLUMNS)
+                self.after(touched)
+        finally:
+            fresh.unpersist()
 
 
 def start(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
@@ -155,19 +160,25 @@ class BoardUpsert:
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         ensure_checkpoint_dir(spark)
-        rows = updates.select("race_id", "driver_id", F.col("last.lap_number").alias("laps_done"),
-                              F.col("last.lap_start").alias("last_lap_start"), "last")
-        if rows.isEmpty():
-            return
-        if path_exists(spark, self.target):
-            before = _touched(self.target, rows).select("race_id", "driver_id", "laps_done",
-                                                        "last_lap_start", "last")
-            both = before.unionByName(rows)
-            newest = Window.partitionBy("race_id", "driver_id").orderBy(F.col("last").desc())
-            rows = both.withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n")
-        order = Window.partitionBy("race_id").orderBy(
-            F.col("laps_done").desc(), F.col("last_lap_start").asc(), F.col("driver_id").asc())
-        _replace_races(rows.withColumn("running_position", F.row_number().over(order)), self.target)
+        # Cached for this batch, so the several actions below do not rerun
+        # the stateful aggregation that produced the updates.
+        updated = updates.select("race_id", "driver_id", F.col("last.lap_number").alias("laps_done"),
+                                 F.col("last.lap_start").alias("last_lap_start"), "last").persist()
+        try:
+            if updated.isEmpty():
+                return
+            rows = updated
+            if path_exists(spark, self.target):
+                before = _touched(self.target, updated).select("race_id", "driver_id", "laps_done",
+                                                               "last_lap_start", "last")
+                both = before.unionByName(updated)
+                newest = Window.partitionBy("race_id", "driver_id").orderBy(F.col("last").desc())
+                rows = both.withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n")
+            order = Window.partitionBy("race_id").orderBy(
+                F.col("laps_done").desc(), F.col("last_lap_start").asc(), F.col("driver_id").asc())
+            _replace_races(rows.withColumn("running_position", F.row_number().over(order)), self.target)
+        finally:
+            updated.unpersist()
 
 
 def running_order(spark: SparkSession, landing: str, target: str, checkpoint: str,
