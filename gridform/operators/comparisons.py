@@ -204,3 +204,25 @@ def qualifying_gap_to_fastest(entrants: DataFrame) -> DataFrame:
     return (entrants.join(fastest, "race_id")
             .withColumn("gap_s", gap)
             .withColumn("gap_pct", F.lit(100.0) * gap / F.col("fastest_time_s")))
+
+
+def lap_positions(current: DataFrame) -> DataFrame:
+    """The order at the end of every lap: per race and lap number, each driver
+    who completed it (a current lap with a lap time), the moment they crossed
+    the line (lap start plus lap time, in whole milliseconds), their position
+    by that moment (ties to the smaller driver id) and the gap to the leader
+    of that lap.
+
+    The window runs per (race, lap): current laps are unique per driver and
+    lap number, so a partition holds at most one row per driver of the field."""
+    crossed_ms = F.unix_millis("lap_start") + F.col("lap_time_ms")
+    lap = Window.partitionBy("race_id", "lap_number")
+    return (
+        current.where(F.col("lap_time_ms").isNotNull())
+        .select("race_id", "lap_number", "driver_id", crossed_ms.alias("_crossed_ms"))
+        .withColumn("crossed_at", F.timestamp_millis("_crossed_ms"))
+        .withColumn("position", F.row_number().over(lap.orderBy("_crossed_ms", "driver_id")))
+        .withColumn("gap_to_leader_s",
+                    (F.col("_crossed_ms") - F.min("_crossed_ms").over(lap)) / F.lit(1000.0))
+        .drop("_crossed_ms")
+    )

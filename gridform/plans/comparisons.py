@@ -22,6 +22,7 @@ TEAM_STANDINGS_COLUMNS = ["championship", "season", "team", "points", "wins", "p
                           "drivers", "best_finish", "standing"]
 QUALIFYING_GAP_COLUMNS = ["race_id", "driver_id", "driver", "team", "qualifying_position",
                           "qualifying_time_s", "fastest_time_s", "gap_s", "gap_pct"]
+LAP_POSITION_COLUMNS = ["race_id", "lap_number", "driver_id", "crossed_at", "position", "gap_to_leader_s"]
 GAIN_COLUMNS = ["race_id", "championship", "season", "driver_id", "driver", "team", "grid",
                 "finish_position", "positions_gained", "season_avg_gained", "season_races_compared"]
 
@@ -76,3 +77,9 @@ def team_standings(spark: SparkSession, root: str) -> DataFrame:
 def qualifying_gap_to_fastest(spark: SparkSession, root: str) -> DataFrame:
     """Per race and timed entrant: the gap to the field's fastest qualifying time."""
     return comparisons.qualifying_gap_to_fastest(Context(spark, root).entrants).select(*QUALIFYING_GAP_COLUMNS)
+
+
+def lap_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Per race and lap: the running order at the line and each driver's gap
+    to that lap's leader, from the current laps of the feed."""
+    return comparisons.lap_positions(Context(spark, root).current).select(*LAP_POSITION_COLUMNS)

@@ -80,4 +80,5 @@ KEYS = {
     "season_standings": ["championship", "season", "driver_id"],
     "team_standings": ["championship", "season", "team"],
     "qualifying_gap_to_fastest": ["race_id", "driver_id"],
+    "lap_positions": ["race_id", "lap_number", "driver_id"],
 }

@@ -6,6 +6,7 @@ from gridform.operators.cleaning import clean_laps, current_laps
 from gridform.operators.comparisons import (
     compound_stints,
     grid_to_finish_gain,
+    lap_positions,
     normalised_compound,
     pit_loss,
     qualifying_gap_to_fastest,
@@ -208,3 +209,18 @@ def test_qualifying_gap_to_fastest(spark):
     assert got[(1, 8)].gap_s == pytest.approx(0.8) and got[(1, 8)].gap_pct == pytest.approx(1.0)
     assert got[(1, 9)].gap_pct == pytest.approx(5.0)
     assert got[(2, 7)].gap_s == 0.0 and got[(2, 7)].gap_pct == 0.0
+
+
+def test_lap_positions_order_by_line_crossing(spark):
+    # Both drivers start each lap at the same moment in these rows; lap time decides.
+    seven = lap_rows(1, 7, [[90.0, 91.0, 92.0]])
+    eight = lap_rows(1, 8, [[90.5, 90.0, 92.0]])
+    eight[1] = tuple(list(eight[1][:LAP_TIME]) + [None] + list(eight[1][LAP_TIME + 1:]))   # lap 2 untimed
+    got = {(r.lap_number, r.driver_id): r for r in lap_positions(current_laps(laps_frame(spark, seven + eight))).collect()}
+    assert set(got) == {(1, 7), (1, 8), (2, 7), (3, 7), (3, 8)}
+    assert (got[(1, 7)].position, got[(1, 8)].position) == (1, 2)
+    assert got[(1, 8)].gap_to_leader_s == pytest.approx(0.5) and got[(1, 7)].gap_to_leader_s == 0.0
+    assert got[(2, 7)].position == 1
+    # Equal crossing moments: the smaller driver id is ahead.
+    assert (got[(3, 7)].position, got[(3, 8)].position) == (1, 2) and got[(3, 8)].gap_to_leader_s == 0.0
+    assert (got[(1, 7)].crossed_at - seven[0][13]).total_seconds() == 90.0
