@@ -208,7 +208,7 @@ def qualifying_gap_to_fastest(entrants: DataFrame) -> DataFrame:
 
 def lap_positions(current: DataFrame) -> DataFrame:
     """The order at the end of every lap: per race and lap number, each driver
-    who completed it (a current lap with a lap time), the moment they crossed
+    who completed it (a current lap with a start and a lap time), the moment they crossed
     the line (lap start plus lap time, in whole milliseconds), their position
     by that moment (ties to the smaller driver id) and the gap to the leader
     of that lap.
@@ -218,7 +218,7 @@ def lap_positions(current: DataFrame) -> DataFrame:
     crossed_ms = F.unix_millis("lap_start") + F.col("lap_time_ms")
     lap = Window.partitionBy("race_id", "lap_number")
     return (
-        current.where(F.col("lap_time_ms").isNotNull())
+        current.where(F.col("lap_time_ms").isNotNull() & F.col("lap_start").isNotNull())
         .select("race_id", "lap_number", "driver_id", crossed_ms.alias("_crossed_ms"))
         .withColumn("crossed_at", F.timestamp_millis("_crossed_ms"))
         .withColumn("position", F.row_number().over(lap.orderBy("_crossed_ms", "driver_id")))
