@@ -1,10 +1,13 @@
-"""Comparisons within a race's field: tyre compounds, team-mates, grid
-against finish.
-
-Each is a chain of partial-aggregating group-bys; none forms pairs of drivers
-or keeps a group's laps in one window (the only window runs over one row per
-stint), so a team, compound or driver holding a large share of the rows still
-costs one small row per map task before the shuffle.
+"""Comparisons within a race's field and across a season: tyre compounds,
+team-mates, pit loss, best sectors, grid against finish, standings,
+qualifying gaps and the order at the end of every lap.
+
+Each is a chain of partial-aggregating group-bys and none forms pairs of
+drivers, so a team, compound or driver holding a large share of the rows
+still costs one small row per map task before the shuffle.  No window holds a
+group's laps: windows run over one row per stint (pit loss), one row per
+driver or team of a season (standings) or one row per driver of a lap's
+field (lap positions).
 """
 
 from __future__ import annotations
@@ -208,10 +211,10 @@ def qualifying_gap_to_fastest(entrants: DataFrame) -> DataFrame:
 
 def lap_positions(current: DataFrame) -> DataFrame:
     """The order at the end of every lap: per race and lap number, each driver
-    who completed it (a current lap with a start and a lap time), the moment they crossed
-    the line (lap start plus lap time, in whole milliseconds), their position
-    by that moment (ties to the smaller driver id) and the gap to the leader
-    of that lap.
+    who completed it (a current lap with a start and a lap time), the moment
+    they crossed the line (lap start plus lap time, in whole milliseconds),
+    their position by that moment (ties to the smaller driver id) and the gap
+    to the leader of that lap.
 
     The window runs per (race, lap): current laps are unique per driver and
     lap number, so a partition holds at most one row per driver of the field."""
