@@ -1,14 +1,16 @@
 """Field comparisons against a plain Python statement of the same result,
-over generated results and driver-race features."""
+over generated results, driver-race features and lap feeds."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from gridform.operators.comparisons import season_standings, team_mate_gap, team_standings
+from gridform.operators.cleaning import current_laps
+from gridform.operators.comparisons import lap_positions, season_standings, team_mate_gap, team_standings
 from gridform.schemas import RACE_CALENDAR, RACE_CLASSIFICATION
+from tests.builders import T0, laps_frame
 
 FAST = settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
@@ -99,3 +101,28 @@ def test_team_mate_gap_matches_a_plain_statement(spark, rows):
             assert got[k].gap_s is None
         else:
             assert got[k].gap_s == pytest.approx(max(laps) - min(laps))
+
+
+lap = st.tuples(st.integers(1, 3), st.integers(1, 5), st.one_of(st.none(), st.integers(80_000, 80_010)),
+                st.integers(0, 3), st.booleans())
+laps = st.lists(lap, min_size=1, max_size=25)
+
+
+@FAST
+@given(rows=laps)
+def test_lap_positions_match_a_plain_statement(spark, rows):
+    feed, current = [], {}
+    for i, (lap_number, driver, lap_ms, start_s, copy) in enumerate(rows):
+        start = T0 + timedelta(seconds=start_s)
+        received = T0 + timedelta(hours=1, seconds=i)          # later rows correct earlier ones
+        row = (i, 1, driver, f"D{driver}", "T", lap_number, 1, lap_ms, None, None, None, "SOFT", 1.0,
+               start, received)
+        feed += [row, row] if copy else [row]
+        current[(lap_number, driver)] = (lap_ms, start)
+    got = {(r.lap_number, r.driver_id): r for r in lap_positions(current_laps(laps_frame(spark, feed))).collect()}
+    crossed = {k: (start - T0).total_seconds() * 1000 + ms for k, (ms, start) in current.items() if ms is not None}
+    assert set(got) == set(crossed)
+    for (lap_number, driver), t in crossed.items():
+        field = sorted((c, d) for (n, d), c in crossed.items() if n == lap_number)
+        assert got[(lap_number, driver)].position == field.index((t, driver)) + 1
+        assert got[(lap_number, driver)].gap_to_leader_s == pytest.approx((t - field[0][0]) / 1000)
