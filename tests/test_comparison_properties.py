@@ -33,7 +33,8 @@ def calendar(spark):
 
 def results_frame(spark, rows):
     return spark.createDataFrame(
-        [(race, d, f"D{d}", f"Driver {d}", str(d), team, pos, 1, "Finished", pts) for race, d, team, pos, pts in rows],
+        [(race, d, f"D{d}", f"Driver {d}", str(d), team, pos, 1, "Finished", pts)
+         for race, d, team, pos, pts in rows],
         RACE_CLASSIFICATION)
 
 

@@ -216,7 +216,8 @@ def test_lap_positions_order_by_line_crossing(spark):
     seven = lap_rows(1, 7, [[90.0, 91.0, 92.0]])
     eight = lap_rows(1, 8, [[90.5, 90.0, 92.0]])
     eight[1] = tuple(list(eight[1][:LAP_TIME]) + [None] + list(eight[1][LAP_TIME + 1:]))   # lap 2 untimed
-    got = {(r.lap_number, r.driver_id): r for r in lap_positions(current_laps(laps_frame(spark, seven + eight))).collect()}
+    positions = lap_positions(current_laps(laps_frame(spark, seven + eight)))
+    got = {(r.lap_number, r.driver_id): r for r in positions.collect()}
     assert set(got) == {(1, 7), (1, 8), (2, 7), (3, 7), (3, 8)}
     assert (got[(1, 7)].position, got[(1, 8)].position) == (1, 2)
     assert got[(1, 8)].gap_to_leader_s == pytest.approx(0.5) and got[(1, 7)].gap_to_leader_s == 0.0
