@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridform.operators.cleaning import current_laps
+from gridform.operators.comparisons import lap_positions
 from gridform.schemas import LAP_TIMINGS
 from gridform.session import ensure_checkpoint_dir
 from gridform.sources.tables import bounded_broadcast
@@ -31,6 +32,7 @@ UPSERT_COLUMNS = ["race_id", "driver_id", "lap_number", "lap_id", "stint", "lap_
 BOARD_COLUMNS = ["race_id", "driver_id", "laps_done", "last_lap_start", "running_position"]
 # Largest set of touched races per batch that is broadcast to prune the scan.
 MAX_TOUCHED_BROADCAST = 100_000
+POSITION_COLUMNS = ["race_id", "lap_number", "driver_id", "crossed_at", "position", "gap_to_leader_s"]
 WINDOW_COLUMNS = ["race_id", "driver_id", "window_start", "window_end", "laps", "mean_lap_s",
                   "best_lap_s"]
 
@@ -232,3 +234,25 @@ def live_pace_windows(spark: SparkSession, landing: str, laps_target: str, windo
     q = start(read_feed(spark, landing, max_files_per_trigger), sink, checkpoint)
     run_until(q)
     return _read_races(spark, windows_target).select(*WINDOW_COLUMNS)
+
+
+class PositionRefresh:
+    """Recompute the lap-by-lap order of the races a batch touched."""
+
+    def __init__(self, target: str):
+        self.target = target
+
+    def __call__(self, touched_laps: DataFrame) -> None:
+        _replace_races(lap_positions(touched_laps), self.target)
+
+
+def live_lap_positions(spark: SparkSession, landing: str, laps_target: str, positions_target: str,
+                       checkpoint: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """The order and gaps at the end of every lap, kept current from the
+    stream.  A correction can move a driver on a lap already ranked, so the
+    positions of every race a batch touches are recomputed from its current
+    laps rather than accumulated; late rows still count."""
+    sink = LapUpsert(laps_target, after=PositionRefresh(positions_target))
+    q = start(read_feed(spark, landing, max_files_per_trigger), sink, checkpoint)
+    run_until(q)
+    return _read_races(spark, positions_target).select(*POSITION_COLUMNS)

@@ -81,4 +81,5 @@ KEYS = {
     "team_standings": ["championship", "season", "team"],
     "qualifying_gap_to_fastest": ["race_id", "driver_id"],
     "lap_positions": ["race_id", "lap_number", "driver_id"],
+    "live_lap_positions": ["race_id", "lap_number", "driver_id"],
 }

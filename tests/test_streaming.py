@@ -2,6 +2,7 @@ import os
 from datetime import timedelta
 
 from gridform.operators.cleaning import current_laps
+from gridform.operators.comparisons import lap_positions
 from gridform.streaming import laps as streaming
 from tests.builders import lap_rows, laps_frame
 
@@ -71,3 +72,19 @@ def test_running_order_and_windows(spark, scratch):
                                           os.path.join(scratch, "windows"), os.path.join(scratch, "ckpt2"))
     total = sum(r.laps for r in windows.collect())
     assert total == len(expected(spark, rows))
+
+
+def test_live_lap_positions_follow_corrections(spark, scratch):
+    rows = feed_rows()
+    # A late correction makes driver 7's first lap slower than driver 8's.
+    first = rows[0]
+    rows.append(tuple([first[0] + 900, *first[1:7], 92_000, *first[8:14], first[14] + timedelta(days=3)]))
+    landing = os.path.join(scratch, "landing")
+    land(spark, rows, landing, 4)
+    out = streaming.live_lap_positions(spark, landing, os.path.join(scratch, "laps"),
+                                       os.path.join(scratch, "positions"), os.path.join(scratch, "ckpt"))
+    cols = ["race_id", "lap_number", "driver_id", "position", "gap_to_leader_s"]
+    want = sorted(lap_positions(current_laps(laps_frame(spark, rows))).select(cols).collect())
+    assert sorted(out.select(cols).collect()) == want
+    leader = [r for r in want if r.race_id == 1 and r.lap_number == 1 and r.position == 1]
+    assert [r.driver_id for r in leader] == [8]
