@@ -18,11 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridform.llm.components import connected
-from gridform.llm.tables import equip_workers, stored, text_chunks, without_ids
+from gridform.llm.tables import equip_workers, index_counts, stored, text_chunks, without_ids
 from gridform.llm.words import shingles_of, words_of
 from gridform.sources.tables import bounded_broadcast
 
-CHUNK = 1 << 16
 #: Tokens that more sets than this share are compared in blocks, not pair by pair.
 LONG_LIST = 64
 #: Sets and tokens in one side of a block.
@@ -40,22 +39,11 @@ def shingle_sets(texts: pa.Array, size: int):
 def bucket_counts(docs: DataFrame, size: int, buckets: int) -> np.ndarray:
     """How many (document, shingle) pairs fall into each hash bucket, over all documents."""
 
-    def count(batches):
-        total = np.zeros(buckets, np.int64)
-        for batch in batches:
-            for found in batched(shingle_sets(batch.column(0), size), 1000):
-                total += np.bincount((np.concatenate(found) % np.uint64(buckets)).astype(np.int64), minlength=buckets)
-        parts = [(i // CHUNK, total[i:i + CHUNK].astype("<i8").tobytes()) for i in range(0, buckets, CHUNK)]
-        yield pa.RecordBatch.from_arrays([pa.array([p[0] for p in parts], pa.int32()), pa.array([p[1] for p in parts], pa.binary())],
-                                         names=["chunk", "counts"])
-
-    def add(frame: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, "<i8") for c in frame["counts"])
-        return pd.DataFrame({"chunk": frame["chunk"][:1], "counts": [total.tobytes()]})
-
-    kind = "chunk int, counts binary"
-    rows = docs.select("text").mapInArrow(count, kind).groupBy("chunk").applyInPandas(add, kind).collect()
-    return np.concatenate([np.frombuffer(r.counts, "<i8") for r in sorted(rows, key=lambda r: r.chunk)] or [np.zeros(buckets, np.int64)])
+    def indices(texts: pa.Array):
+        for found in batched(shingle_sets(texts, size), 1000):
+            yield (np.concatenate(found) % np.uint64(buckets)).astype(np.int64)
+
+    return index_counts(docs, "text", buckets, indices)
 
 
 def prefix_of(tokens: np.ndarray, counts: np.ndarray, usual: float, percent: int) -> tuple[int, np.ndarray]:

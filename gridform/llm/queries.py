@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridform.llm import decontamination, exact_dedup, jaccard_join, line_dedup, packing, sharding, toxicity
+from gridform.llm import decontamination, exact_dedup, html_text, jaccard_join, line_dedup, lm_score, packing, sharding, toxicity
 from gridform.sources.tables import table_path
 
 SHARD_BYTES = 64 * 1024 * 1024
@@ -82,3 +82,14 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     scored = toxicity.with_toxicity(docs, toxicity_model(docs, table(spark, root, "labels")), "score")
     return scored.select("doc_id", (fold(4) == 2).alias("held_out"), "score",
                          (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    found = html_text.with_main_text(table(spark, root, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def language_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probabilities of all documents; a seventh is held out from training."""
+    return lm_score.language_scores(table(spark, root, "documents"), fold(7) == 2)

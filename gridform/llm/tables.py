@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import shutil
 import tempfile
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,8 +57,6 @@ def text_chunks(texts: pa.Array, limit: int = 4_000_000):
 
     Yields ``(first row, bytes of the run, text boundaries within it)``; nulls are empty texts.
     A single text longer than the limit is a run of its own."""
-    import numpy as np
-
     texts = pa.array([], pa.large_binary()) if len(texts) == 0 else texts.fill_null("").cast(pa.large_binary())
     if not len(texts):
         return
@@ -67,3 +68,30 @@ def text_chunks(texts: pa.Array, limit: int = 4_000_000):
         last = max(row + 1, int(np.searchsorted(bounds, bounds[row] + limit, "right")) - 1)
         yield row, data[bounds[row]:bounds[last]], bounds[row:last + 1] - bounds[row]
         row = last
+
+
+def index_counts(docs: DataFrame, column: str, size: int, indices: Callable[[pa.Array], Iterator[np.ndarray]],
+                 chunk: int = 1 << 16) -> np.ndarray:
+    """How often each number below ``size`` comes up in what ``indices`` yields for all values of ``column``.
+
+    Every task keeps one array of counts; these are added up chunk by chunk, so that only the sums,
+    ``size`` numbers whatever the table's size, reach the driver."""
+
+    def count(batches):
+        total = np.zeros(size, np.int64)
+        for batch in batches:
+            for found in indices(batch.column(0)):
+                total += np.bincount(found, minlength=size)
+        first = range(0, size, chunk)
+        yield pa.RecordBatch.from_arrays([pa.array([i // chunk for i in first], pa.int32()),
+                                          pa.array([total[i:i + chunk].astype("<i8").tobytes() for i in first], pa.binary())],
+                                         names=["chunk", "counts"])
+
+    def add(frame: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(c, "<i8") for c in frame["counts"])
+        return pd.DataFrame({"chunk": frame["chunk"][:1], "counts": [total.tobytes()]})
+
+    kind = "chunk int, counts binary"
+    rows = docs.select(column).mapInArrow(count, kind).groupBy("chunk").applyInPandas(add, kind).collect()
+    parts = [np.frombuffer(r.counts, "<i8") for r in sorted(rows, key=lambda r: r.chunk)]
+    return np.concatenate(parts) if parts else np.zeros(size, np.int64)
