@@ -75,7 +75,7 @@ def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     out.append((0, None, 0, []))
                     continue
                 asked, prefix = prefix_of(tokens, counts[(tokens % np.uint64(buckets)).astype(np.int64)], usual, percent)
-                out.append((len(tokens), hashlib.blake2b(tokens.tobytes(), digest_size=16).digest(), asked, prefix.view(np.int64)))
+                out.append((len(tokens), _digest(tokens), asked, prefix.view(np.int64)))
             columns = list(zip(*out)) or [[]] * 4
             kinds = (pa.int64(), pa.binary(), pa.int32(), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds))],
@@ -87,6 +87,10 @@ def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return stored(signed.withColumn("row", F.monotonically_increasing_id()), "signatures")
 
 
+def _digest(tokens: np.ndarray) -> bytes | None:
+    return hashlib.blake2b(tokens.tobytes(), digest_size=16).digest() if len(tokens) else None
+
+
 def _sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     """``digest`` and ``tokens`` of the documents that ``wanted`` (``doc_id``, ``digest``) names."""
 
@@ -94,11 +98,14 @@ def _sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("digest"), pa.array([t.view(np.int64) for t in shingle_sets(part.column("text"), size)], pa.list_(pa.int64()))],
-                    names=["digest", "tokens"])
-
-    chosen = docs.select("doc_id", "text").join(bounded_broadcast(wanted, 1_000_000), "doc_id")
+                found = [(d, t.view(np.int64)) for d, t in zip(part.column("digest").to_pylist(), shingle_sets(part.column("text"), size))
+                         if d == _digest(t)]  # rows of another text may share the id
+                yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.binary()),
+                                                  pa.array([f[1] for f in found], pa.list_(pa.int64()))], names=["digest", "tokens"])
+
+    same = docs["doc_id"].eqNullSafe(F.col("_wanted"))
+    chosen = docs.select("doc_id", "text").join(
+        bounded_broadcast(wanted.withColumnRenamed("doc_id", "_wanted"), 1_000_000), same).select("text", "digest")
     return chosen.mapInArrow(read, "digest binary, tokens array<long>")
 
 
@@ -154,9 +161,14 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent:
     few = bounded_broadcast(copies.select("digest", "first_row"), 1_000_000)
     sets = signed.where("digest is not null").join(few, "digest", "left").where("first_row is null or first_row = row")
 
-    tokens = sets.select("digest", "doc_id", "n_shingles", "asked", F.explode("prefix").alias("token"))
-    lists = tokens.groupBy("token").agg(F.count("*").alias("n_sets"), F.sum("n_shingles").alias("n_tokens")).where("n_sets > 1")
-    postings = stored(tokens.join(lists, "token"), "postings")
+    # One narrow shuffle brings equal tokens together; only tokens of two sets and more go on.
+    tokens = sets.select("row", F.explode("prefix").alias("token")).repartition("token")
+    shared = tokens.groupBy("token").agg(F.min("row").alias("low"), F.max("row").alias("high")).where("low < high")
+    shared = stored(tokens.join(shared.select("token"), "token", "left_semi"), "shared-tokens")
+    facts = sets.select("row", "digest", "doc_id", "n_shingles", "asked")
+    postings = stored(shared.join(facts, "row"), "postings")
+    lists = postings.groupBy("token").agg(F.count("*").alias("n_sets"), F.sum("n_shingles").alias("n_tokens"))
+    postings = stored(postings.join(lists, "token"), "posting-lists")
 
     short = postings.where(F.col("n_sets") <= LONG_LIST).select("token", "digest", "n_shingles", "asked")
     other = short.select("token", *(F.col(c).alias(f"{c}_b") for c in ("digest", "n_shingles", "asked")))
@@ -164,21 +176,14 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent:
              & (F.col("n_shingles_b") * 100 >= F.col("n_shingles") * percent))
     pairs = short.join(other, "token").where(alike).groupBy("digest", "digest_b").agg(
         F.count("*").alias("shared"), F.min(F.least("asked", "asked_b")).alias("least"))
-    pairs = stored(pairs.where("shared >= least").select("digest", "digest_b"), "candidates")
+    pairs = stored(pairs.where("shared >= least").select(F.col("digest").alias("a"), F.col("digest_b").alias("b")), "candidates")
 
     long = postings.where(F.col("n_sets") > LONG_LIST)
-    named = pairs.select("digest").union(pairs.select("digest_b")).union(long.select("digest")).distinct()
-    wanted = postings.select("digest", "doc_id").distinct().join(named, "digest", "left_semi")
-    full = stored(_sets(docs, wanted, shingle_words).dropDuplicates(["digest"]), "sets")
-
-    a = full.select("digest", F.col("tokens").alias("tokens_a"))
-    b = full.select(F.col("digest").alias("digest_b"), F.col("tokens").alias("tokens_b"))
-    compared = pairs.join(a, "digest").join(b, "digest_b").select(
-        F.col("digest").alias("a"), F.col("digest_b").alias("b"), F.size(F.array_intersect("tokens_a", "tokens_b")).alias("both"),
-        (F.size("tokens_a") + F.size("tokens_b")).alias("sum"))
-    links = compared.where(F.col("both") * 100 >= (F.col("sum") - F.col("both")) * percent).select("a", "b")
-
-    roots = connected(links.unionByName(_block_links(long, full, percent)))
+    named = pairs.select("a").union(pairs.select("b")).union(long.select("digest")).distinct().withColumnRenamed("a", "digest")
+    wanted = postings.select("digest", "doc_id", "n_shingles").distinct().join(named, "digest", "left_semi")
+    full = stored(_sets(docs, wanted.select("digest", "doc_id"), shingle_words), "sets")
+    links = _pair_links(pairs, wanted, full, percent).unionByName(_block_links(long, full, percent))
+    roots = connected(links)
     least = signed.join(roots, signed["digest"] == roots["node"]).groupBy("root").agg(F.min("doc_id").alias("component"))
     reached = stored(roots.join(least, "root").select(F.col("node").alias("digest"), "component"), "components")
     out = signed.join(bounded_broadcast(copies.select("digest", "least_id"), 1_000_000), "digest", "left")
@@ -186,6 +191,37 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent:
     return out.select("doc_id", "n_shingles", F.coalesce("component", "least_id", "doc_id").alias("component_id"))
 
 
+def _pair_links(pairs: DataFrame, facts: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Links among candidate ``pairs``.
+
+    Groups that candidates connect are compared in one place while they fit a task, so that each
+    set travels once. In larger groups every pair is compared by itself."""
+    groups = connected(pairs).join(facts.select(F.col("digest").alias("node"), "n_shingles"), "node")
+    sizes = groups.groupBy("root").agg(F.count("*").alias("n_sets"), F.sum("n_shingles").alias("n_tokens"))
+    fits = (F.col("n_sets") <= BLOCK_SETS) & (F.col("n_tokens") <= BLOCK_TOKENS)
+    groups = stored(groups.join(sizes, "root").select(F.col("node").alias("digest"), "root", "n_shingles", fits.alias("fits")), "candidate-groups")
+    small = groups.where("fits")
+    bundles = max(1, (small.agg(F.sum("n_shingles")).first()[0] or 0) // BLOCK_TOKENS)
+
+    def compare(frame: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for _, group in frame.groupby("root", sort=False):
+            digests = group["digest"].to_numpy()
+            found.extend((digests[i], digests[k]) for i, k in links_in_block(list(group["tokens"]), None, percent))
+        return pd.DataFrame(found, columns=["a", "b"])
+
+    bundled = small.withColumn("bundle", F.pmod(F.xxhash64("root"), F.lit(bundles)))
+    within = bundled.select("digest", "root", "bundle").join(full, "digest").groupBy("bundle").applyInPandas(compare, "a binary, b binary")
+
+    left = pairs.join(groups.where("not fits").select(F.col("digest").alias("a")), "a", "left_semi")
+    a = full.select(F.col("digest").alias("a"), F.col("tokens").alias("tokens_a"))
+    b = full.select(F.col("digest").alias("b"), F.col("tokens").alias("tokens_b"))
+    compared = left.join(a, "a").join(b, "b").select(
+        "a", "b", F.size(F.array_intersect("tokens_a", "tokens_b")).alias("both"), (F.size("tokens_a") + F.size("tokens_b")).alias("sum"))
+    return within.unionByName(
+        compared.where(F.col("both") * 100 >= (F.col("sum") - F.col("both")) * percent).select("a", "b"))
+
+
 def _block_links(long: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """Links among the sets of long posting lists, which are cut into blocks that fit a task."""
     parts = F.greatest(F.ceil(F.col("n_sets") / BLOCK_SETS), F.ceil(F.col("n_tokens") / BLOCK_TOKENS)).cast("int")
