@@ -24,8 +24,8 @@ from gridform.sources.tables import bounded_broadcast
 
 #: Tokens that more sets than this share are compared in blocks, not pair by pair.
 LONG_LIST = 64
-#: Sets and tokens in one side of a block.
-BLOCK_SETS, BLOCK_TOKENS = 1000, 2_000_000
+#: Sets and tokens that are compared in one place.
+BLOCK_SETS, BLOCK_TOKENS = 3000, 2_000_000
 
 
 def shingle_sets(texts: pa.Array, size: int):
@@ -92,21 +92,25 @@ def _digest(tokens: np.ndarray) -> bytes | None:
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """``digest`` and ``tokens`` of the documents that ``wanted`` (``doc_id``, ``digest``) names."""
+    """``wanted`` (``doc_id``, ``digest``, ``root``, ``bundle``) with the ``tokens`` of its documents, without the ids."""
 
     def read(batches):
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
-                found = [(d, t.view(np.int64)) for d, t in zip(part.column("digest").to_pylist(), shingle_sets(part.column("text"), size))
-                         if d == _digest(t)]  # rows of another text may share the id
-                yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.binary()),
-                                                  pa.array([f[1] for f in found], pa.list_(pa.int64()))], names=["digest", "tokens"])
+                tokens = list(shingle_sets(part.column("text"), size))
+                # Rows of another text may share the id.
+                right = [i for i, (d, t) in enumerate(zip(part.column("digest").to_pylist(), tokens)) if d == _digest(t)]
+                rows = pa.array(right, pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(c).take(rows) for c in ("digest", "root", "bundle")),
+                     pa.array([tokens[i].view(np.int64) for i in right], pa.list_(pa.int64()))], names=["digest", "root", "bundle", "tokens"])
 
     same = docs["doc_id"].eqNullSafe(F.col("_wanted"))
     chosen = docs.select("doc_id", "text").join(
-        bounded_broadcast(wanted.withColumnRenamed("doc_id", "_wanted"), 1_000_000), same).select("text", "digest")
-    return chosen.mapInArrow(read, "digest binary, tokens array<long>")
+        bounded_broadcast(wanted.withColumnRenamed("doc_id", "_wanted"), 1_000_000), same)
+    return chosen.select("text", "digest", "root", "bundle").mapInArrow(
+        read, "digest binary, root binary, bundle long, tokens array<long>")
 
 
 def links_in_block(left: list[np.ndarray], right: list[np.ndarray] | None, percent: int) -> list[tuple[int, int]]:
@@ -178,12 +182,8 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent:
         F.count("*").alias("shared"), F.min(F.least("asked", "asked_b")).alias("least"))
     pairs = stored(pairs.where("shared >= least").select(F.col("digest").alias("a"), F.col("digest_b").alias("b")), "candidates")
 
-    long = postings.where(F.col("n_sets") > LONG_LIST)
-    named = pairs.select("a").union(pairs.select("b")).union(long.select("digest")).distinct().withColumnRenamed("a", "digest")
-    wanted = postings.select("digest", "doc_id", "n_shingles").distinct().join(named, "digest", "left_semi")
-    full = stored(_sets(docs, wanted.select("digest", "doc_id"), shingle_words), "sets")
-    links = _pair_links(pairs, wanted, full, percent).unionByName(_block_links(long, full, percent))
-    roots = connected(links)
+    long = postings.where(F.col("n_sets") > LONG_LIST).select("token", "digest", "n_sets", "n_tokens")
+    roots = connected(_links(docs, pairs, long, postings.select("digest", "doc_id", "n_shingles").distinct(), shingle_words, percent))
     least = signed.join(roots, signed["digest"] == roots["node"]).groupBy("root").agg(F.min("doc_id").alias("component"))
     reached = stored(roots.join(least, "root").select(F.col("node").alias("digest"), "component"), "components")
     out = signed.join(bounded_broadcast(copies.select("digest", "least_id"), 1_000_000), "digest", "left")
@@ -191,17 +191,19 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent:
     return out.select("doc_id", "n_shingles", F.coalesce("component", "least_id", "doc_id").alias("component_id"))
 
 
-def _pair_links(pairs: DataFrame, facts: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """Links among candidate ``pairs``.
+def _links(docs: DataFrame, pairs: DataFrame, long: DataFrame, facts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links among candidate ``pairs`` and among the sets of each ``long`` posting list.
 
-    Groups that candidates connect are compared in one place while they fit a task, so that each
-    set travels once. In larger groups every pair is compared by itself."""
-    groups = connected(pairs).join(facts.select(F.col("digest").alias("node"), "n_shingles"), "node")
+    Groups that candidates connect are compared in one place while they fit a task, so that each set
+    travels once. In larger groups the pairs and lists are compared one by one, long lists in blocks."""
+    stars = long.join(long.groupBy("token").agg(F.min("digest").alias("a")), "token").select("a", F.col("digest").alias("b"))
+    groups = connected(pairs.unionByName(stars)).join(facts.withColumnRenamed("digest", "node"), "node")
     sizes = groups.groupBy("root").agg(F.count("*").alias("n_sets"), F.sum("n_shingles").alias("n_tokens"))
     fits = (F.col("n_sets") <= BLOCK_SETS) & (F.col("n_tokens") <= BLOCK_TOKENS)
-    groups = stored(groups.join(sizes, "root").select(F.col("node").alias("digest"), "root", "n_shingles", fits.alias("fits")), "candidate-groups")
-    small = groups.where("fits")
-    bundles = max(1, (small.agg(F.sum("n_shingles")).first()[0] or 0) // BLOCK_TOKENS)
+    groups = stored(groups.join(sizes, "root").select(
+        F.col("node").alias("digest"), "doc_id", "root", "n_shingles", fits.alias("fits")), "candidate-groups")
+    bundles = 1 + (groups.agg(F.sum("n_shingles")).first()[0] or 0) // BLOCK_TOKENS
+    groups = groups.withColumn("bundle", F.pmod(F.xxhash64("root"), F.lit(bundles))).drop("n_shingles")
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -210,21 +212,24 @@ def _pair_links(pairs: DataFrame, facts: DataFrame, full: DataFrame, percent: in
             found.extend((digests[i], digests[k]) for i, k in links_in_block(list(group["tokens"]), None, percent))
         return pd.DataFrame(found, columns=["a", "b"])
 
-    bundled = small.withColumn("bundle", F.pmod(F.xxhash64("root"), F.lit(bundles)))
-    within = bundled.select("digest", "root", "bundle").join(full, "digest").groupBy("bundle").applyInPandas(compare, "a binary, b binary")
+    links = _sets(docs, groups.where("fits"), size).groupBy("bundle").applyInPandas(compare, "a binary, b binary")
+    large = groups.where("not fits")
+    if large.isEmpty():
+        return links
 
-    left = pairs.join(groups.where("not fits").select(F.col("digest").alias("a")), "a", "left_semi")
+    full = stored(_sets(docs, large, size), "sets").select("digest", "tokens")
     a = full.select(F.col("digest").alias("a"), F.col("tokens").alias("tokens_a"))
     b = full.select(F.col("digest").alias("b"), F.col("tokens").alias("tokens_b"))
-    compared = left.join(a, "a").join(b, "b").select(
+    compared = pairs.join(a, "a").join(b, "b").select(
         "a", "b", F.size(F.array_intersect("tokens_a", "tokens_b")).alias("both"), (F.size("tokens_a") + F.size("tokens_b")).alias("sum"))
-    return within.unionByName(
-        compared.where(F.col("both") * 100 >= (F.col("sum") - F.col("both")) * percent).select("a", "b"))
+    compared = compared.where(F.col("both") * 100 >= (F.col("sum") - F.col("both")) * percent).select("a", "b")
+    blocks = _block_links(long.join(large.select("digest"), "digest", "left_semi"), full, percent)
+    return links.unionByName(compared).unionByName(blocks)
 
 
 def _block_links(long: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """Links among the sets of long posting lists, which are cut into blocks that fit a task."""
-    parts = F.greatest(F.ceil(F.col("n_sets") / BLOCK_SETS), F.ceil(F.col("n_tokens") / BLOCK_TOKENS)).cast("int")
+    parts = F.greatest(F.ceil(2 * F.col("n_sets") / BLOCK_SETS), F.ceil(2 * F.col("n_tokens") / BLOCK_TOKENS)).cast("int")
     rows = long.withColumn("parts", parts).withColumn("own", F.pmod(F.xxhash64("digest"), F.col("parts")).cast("int"))
     # Each block meets itself and every other one once.
     rows = rows.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
