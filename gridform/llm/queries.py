@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridform.llm import decontamination, exact_dedup, html_text, jaccard_join, line_dedup, lm_score, packing, sharding, toxicity
+from gridform.llm import decontamination, exact_dedup, html_text, jaccard_join, line_dedup, lm_score, packing, sharding, suffix_dedup, toxicity
 from gridform.sources.tables import table_path
 
 SHARD_BYTES = 64 * 1024 * 1024
@@ -51,6 +51,12 @@ def documents_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
     return line_dedup.without_boilerplate(table(spark, root, "documents"))
 
 
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the strings of 400 bytes that occur more than once."""
+    found = suffix_dedup.without_repeated_strings(table(spark, root, "documents"), 400)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.9 on three-word shingles."""
     return jaccard_join.near_duplicate_components(table(spark, root, "documents"), 3, 90)
