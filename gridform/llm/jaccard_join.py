@@ -47,14 +47,14 @@ def bucket_counts(docs: DataFrame, size: int, buckets: int) -> np.ndarray:
 
 
 def prefix_of(tokens: np.ndarray, counts: np.ndarray, usual: float, percent: int) -> tuple[int, np.ndarray]:
-    """The number of shared tokens to ask for (1 to 4), and the prefix that goes with it.
+    """The number of shared tokens to ask for (1 to 8), and the prefix that goes with it.
 
     ``counts`` holds the tokens' bucket counts, ``usual`` the mean count, which is what unrelated tokens
-    add. The candidates of a prefix are estimated by the excess over it."""
+    add. A token is estimated to meet the excess over it and one unrelated set."""
     shortest = len(tokens) - -(-len(tokens) * percent // 100) + 1
     order = np.argsort(counts, kind="stable")
-    met = np.cumsum(np.maximum(counts[order] - 2 * usual - 8, 0))
-    costs = [(met[min(shortest + m - 1, len(tokens)) - 1] * (1 + 20 / m), m) for m in range(1, 5) if shortest + m - 1 <= len(tokens)]
+    met = np.cumsum(np.maximum(counts[order] - 2 * usual - 8, 0) + 1)
+    costs = [(met[min(shortest + m - 1, len(tokens)) - 1] * (1 + 20 / m), m) for m in range(1, 9) if shortest + m - 1 <= len(tokens)]
     asked = min(costs)[1]
     return asked, tokens[order[:shortest + asked - 1]]
 
