@@ -25,7 +25,7 @@ class WordEncoder:
 
     Texts repeat their words, so ids are kept per word, at most ``kept`` of them."""
 
-    def __init__(self, path: str, kept: int = 1_500_000):
+    def __init__(self, path: str, kept: int = 700_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"

@@ -23,7 +23,7 @@ class Model(NamedTuple):
     factors: np.ndarray  # one row per term
 
 
-@lru_cache(maxsize=500_000)
+@lru_cache(maxsize=100_000)
 def _terms(word: bytes) -> tuple[int, ...]:
     """A word and its first 4, 5 and 6 letters, hashed: inflected forms of an insult share a beginning."""
     word = word.strip(b".,;:!?\"'()[]{}*#$%&|")
