@@ -38,8 +38,9 @@ class WordEncoder:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
 
     def learn(self, words: set[str]) -> None:
-        # A word of letters and the punctuation after it are tokenised apart; its case is ignored.
-        parts = {w: (m[1].lower(), m[2]) if (m := _TAIL.match(w)) and m[1].isalpha() else (w, "") for w in words}
+        # A word of letters and the punctuation after it are tokenised apart; its case is ignored. A capital
+        # sigma stays, as Python lowers it by its place in the word and the tokenizer does not.
+        parts = {w: (m[1] if "Σ" in w else m[1].lower(), m[2]) if (m := _TAIL.match(w)) and m[1].isalpha() else (w, "") for w in words}
         new = [p for p in {p for pair in parts.values() for p in pair} if p not in self.cores]
         self.cores.update(zip(new, self._encode(new)))
         self.known.update((w, self.cores[a] + self.cores[b]) for w, (a, b) in parts.items())
