@@ -25,11 +25,11 @@ def ms_to_seconds(col: str | Column) -> Column:
 
 
 def lenient_number(col: str | Column) -> Column:
-    """Read a text as a number: surrounding blanks are ignored, a finite decimal
+    """Read a text as a number: surrounding white space is ignored, a finite decimal
     number gives its value, anything else (``''``, ``'R'``, ``'DNF'``, ``'NaN'``,
     ``'NC'``) gives null."""
     c = F.col(col) if isinstance(col, str) else col
-    text = F.trim(c.cast("string"))
+    text = F.regexp_replace(c.cast("string"), r"^\s+|\s+$", "")
     value = text.try_cast("double")
     ok = text.rlike(NUMBER_PATTERN) & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
     return F.when(ok, value)

@@ -24,9 +24,6 @@ from gridform.operators.ranking import number_within
 # test or prototype label) is read as the unknown compound.
 COMPOUNDS = ["SOFT", "MEDIUM", "HARD", "INTERMEDIATE", "WET"]
 UNKNOWN_COMPOUND = "UNKNOWN"
-# Rank accuracy of the typical (median) lap: exact for up to this many laps
-# per driver and race, within 1/accuracy of the rank beyond.
-MEDIAN_ACCURACY = 10_000
 
 
 def normalised_compound(col: str = "compound") -> F.Column:
@@ -105,7 +102,7 @@ def grid_to_finish_gain(results: DataFrame, calendar: DataFrame) -> DataFrame:
     return rows.join(season, [*SEASON, "driver_id"])
 
 
-def pit_loss(clean: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
+def pit_loss(clean: DataFrame) -> DataFrame:
     """Per race and driver with clean laps: the typical lap (lower median of
     the clean laps), the stops (a stint followed by another), and the time
     lost per stop: the stint's last clean lap (in-lap) plus the next stint's
@@ -113,13 +110,13 @@ def pit_loss(clean: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
     and the losses null for a driver who never changed stint.
 
     Laps are reduced per stint and per driver-race in partial aggregates
-    (the median is a mergeable quantile sketch), so only a few rows per
+    (the median is exact; one driver's race is small), so only a few rows per
     driver and race reach the window that pairs each stint with the next."""
     t = F.col("lap_time_s")
     ends = clean.groupBy(*STINT_KEY).agg(F.max_by(t, "lap_number").alias("in_lap_s"),
                                          F.min_by(t, "lap_number").alias("out_lap_s"))
     typical = clean.groupBy(*DRIVER_RACE_KEY).agg(
-        F.percentile_approx(t, 0.5, accuracy).alias("median_lap_s"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lap_time_s)").alias("median_lap_s"),
         F.count(F.lit(1)).alias("clean_laps"))
     following = Window.partitionBy(*DRIVER_RACE_KEY).orderBy("stint")
     stops = (ends.withColumn("next_out_lap_s", F.lead("out_lap_s").over(following))

@@ -22,7 +22,7 @@ from gridform.schemas import LAP_TIMINGS
 from gridform.session import run_dir
 from gridform.sources.tables import read_table
 
-FEED_REQUIRED = ["lap_id", "race_id", "driver_id", "lap_number", "received_at"]
+FEED_REQUIRED = ["lap_id", "race_id", "driver_id", "lap_number", "received_at", "lap_time_ms", "stint"]
 
 
 def clustered_write(df: DataFrame, path: str, partition_by: list[str]) -> None:

@@ -119,18 +119,22 @@ def start(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint:
     return writer.start()
 
 
-def run_until(query: StreamingQuery, batches: int | None = None, timeout_s: float = 600.0) -> None:
+def run_until(query: StreamingQuery, batches: int | None = None, timeout_s: float | None = None) -> None:
     """Wait for the query to finish, or stop it once ``batches`` micro-batches
-    have reported progress (possibly part-way through the next one)."""
-    if batches is None:
-        query.awaitTermination(timeout_s)
-        return
-    deadline = time.time() + timeout_s
-    while query.isActive and time.time() < deadline:
-        if len(query.recentProgress) >= batches:
-            break
-        time.sleep(0.05)
-    query.stop()
+    have reported progress (possibly part-way through the next one).
+
+    There is no limit on the time unless ``timeout_s`` gives one; when that is
+    reached, the query is stopped and ``TimeoutError`` raised, as its table is partial."""
+    deadline = None if timeout_s is None else time.time() + timeout_s
+    while query.isActive:
+        if batches is not None and len(query.recentProgress) >= batches:
+            query.stop()
+            return
+        if deadline is not None and time.time() >= deadline:
+            query.stop()
+            raise TimeoutError(f"the stream did not finish within {timeout_s} s")
+        query.awaitTermination(0.05)
+    query.awaitTermination()  # raises what made the query fail
 
 
 def read_upserted(spark: SparkSession, target: str) -> DataFrame:
