@@ -26,11 +26,13 @@ from gridform.sources.tables import bounded_broadcast
 LONG_LIST = 64
 #: Sets and tokens that are compared in one place.
 BLOCK_SETS, BLOCK_TOKENS = 3000, 2_000_000
+#: Tokens of small groups that travel together.
+BUNDLE_TOKENS = 500_000
 
 
 def shingle_sets(texts: pa.Array, size: int):
     """The sorted distinct shingle hashes of every text, in order."""
-    for _, data, bounds in text_chunks(texts, 2_000_000):
+    for _, data, bounds in text_chunks(texts, 500_000):
         words = words_of(data, bounds)
         for i in range(len(bounds) - 1):
             yield shingles_of(words.hashes[words.bounds[i]:words.bounds[i + 1]], size)
@@ -132,7 +134,11 @@ def links_in_block(left: list[np.ndarray], right: list[np.ndarray] | None, perce
         has = np.zeros((len(sets), 512), np.float32)
         has[who[a:b], token[a:b] - first] = 1
         overlap += has @ has.T
-    similar = 100 * overlap >= percent * (sizes[:, None] + sizes[None, :] - overlap)
+    similar = np.empty(overlap.shape, bool)
+    for first in range(0, len(sets), 256):  # in stripes, as the exact products take far more room than the counts
+        both = overlap[first:first + 256].astype(np.float64)
+        similar[first:first + 256] = (100 + percent) * both >= percent * (sizes[first:first + 256, None] + sizes)
+    del overlap
     if right is not None:
         similar[:len(left), :len(left)] = similar[len(left):, len(left):] = False
     np.fill_diagonal(similar, False)
@@ -202,7 +208,7 @@ def _links(docs: DataFrame, pairs: DataFrame, long: DataFrame, facts: DataFrame,
     fits = (F.col("n_sets") <= BLOCK_SETS) & (F.col("n_tokens") <= BLOCK_TOKENS)
     groups = stored(groups.join(sizes, "root").select(
         F.col("node").alias("digest"), "doc_id", "root", "n_shingles", fits.alias("fits")), "candidate-groups")
-    bundles = 1 + (groups.agg(F.sum("n_shingles")).first()[0] or 0) // BLOCK_TOKENS
+    bundles = 1 + (groups.agg(F.sum("n_shingles")).first()[0] or 0) // BUNDLE_TOKENS
     groups = groups.withColumn("bundle", F.pmod(F.xxhash64("root"), F.lit(bundles))).drop("n_shingles")
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:

@@ -6,7 +6,7 @@ import math
 import os
 import re
 import zlib
-from functools import lru_cache, reduce
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -25,7 +25,7 @@ class WordEncoder:
 
     Texts repeat their words, so ids are kept per word, at most ``kept`` of them."""
 
-    def __init__(self, path: str, kept: int = 700_000):
+    def __init__(self, path: str, kept: int = 200_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -55,17 +55,12 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
-@lru_cache(maxsize=1)
-def _encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
-
-
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """One row per document: its ids closed by ``end_id``; one of more than ``capacity`` ids is cut."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def pieces(batches):
-        encoder = _encoder(tokenizer_path)
+        encoder = WordEncoder(tokenizer_path)  # gone with the task, so that idle workers hold no words
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for first in range(0, batch.num_rows, 256):

@@ -32,7 +32,7 @@ def anchors_of(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, n
     if starts <= 0:
         none = np.zeros(0, np.int64)
         return none, none, none
-    up, down = _powers(1 << max(22, len(data).bit_length()))
+    up, down = _powers(1 << max(19, len(data).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTES[data] * up[:len(data)], out=sums[1:])
     pieces = len(data) - ANCHOR + 1

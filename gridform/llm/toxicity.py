@@ -95,7 +95,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 30_000, max_ter
 
     @F.arrow_udf("array<int>")
     def terms_of(texts: pa.Array) -> pa.Array:
-        return pa.array([text_terms(t) for t in texts.to_pylist()], kind)
+        return pa.array([text_terms(t.as_py()) for t in texts], kind)
 
     sample = stored(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
                     .select("doc_id", "_label", terms_of("text").alias("terms")), "labelled-terms")
@@ -129,8 +129,8 @@ def with_toxicity(docs: DataFrame, model: Model, column: str, text_column: str =
     def score(texts: pa.Array) -> pa.Array:
         known = shared.value
         present = []
-        for text in texts.to_pylist():
-            found = text_terms(text)
+        for text in texts:
+            found = text_terms(text.as_py())
             at = np.searchsorted(known.terms, found)
             at[at == len(known.terms)] = 0
             present.append(at[known.terms[at] == found] if len(known.terms) else at[:0])
