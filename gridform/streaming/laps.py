@@ -1,15 +1,15 @@
 """Streaming jobs over the lap feed.
 
 The feed arrives as Parquet files in a landing folder.  Every job reads it
-with the fixed lap schema through Structured Streaming and keeps its result
-table current with ``foreachBatch``: each micro-batch touches only the races
-it carries, so the work per batch grows with the batch, not with the table.
-
-Merges are idempotent: the current row of a lap is the delivery with the
-latest ``received_at`` (then larger ``lap_id``) among everything seen, which
-does not depend on batching, order or a replayed batch.  Progress lives in
-the query's checkpoint folder; a restarted query resumes after the last
-committed batch and a batch replayed after a failure rewrites the same rows.
+with the fixed lap schema through Structured Streaming and adds each
+micro-batch to its stored table as a version of its own, partitioned by race.
+
+Stored rows are never replaced, so a job that stops at any point loses
+nothing.  Readers merge the versions: the current row of a lap is the delivery
+with the latest ``received_at`` (then larger ``lap_id``) among everything seen,
+which does not depend on batching, order or a replayed batch.  Progress lives
+in the query's checkpoint folder; a restarted query resumes after the last
+committed batch, and a batch replayed after a failure adds the same rows again.
 """
 
 from __future__ import annotations
@@ -24,14 +24,12 @@ from pyspark.sql.streaming import StreamingQuery
 from gridform.operators.cleaning import current_laps
 from gridform.operators.comparisons import lap_positions
 from gridform.schemas import LAP_TIMINGS
-from gridform.session import ensure_checkpoint_dir
-from gridform.sources.tables import bounded_broadcast
 
 UPSERT_COLUMNS = ["race_id", "driver_id", "lap_number", "lap_id", "stint", "lap_time_ms",
                   "sector1_ms", "sector2_ms", "sector3_ms", "lap_start", "received_at"]
 BOARD_COLUMNS = ["race_id", "driver_id", "laps_done", "last_lap_start", "running_position"]
-# Largest set of touched races per batch that is broadcast to prune the scan.
-MAX_TOUCHED_BROADCAST = 100_000
+# Most races of one batch that are named in the scan's partition filter.
+MAX_NAMED_RACES = 10_000
 POSITION_COLUMNS = ["race_id", "lap_number", "driver_id", "crossed_at", "position", "gap_to_leader_s"]
 WINDOW_COLUMNS = ["race_id", "driver_id", "window_start", "window_end", "laps", "mean_lap_s",
                   "best_lap_s"]
@@ -45,23 +43,14 @@ def read_feed(spark: SparkSession, landing: str, max_files_per_trigger: int = 1)
             .parquet(landing))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def _version(batch_id: int) -> str:
+    """Name of one attempt at a batch; later batches and later attempts sort higher."""
+    return f"v{batch_id:012d}-{time.time_ns():020d}"
 
 
-def _replace_races(merged: DataFrame, target: str) -> None:
-    """Overwrite only the race partitions present in ``merged``.
-
-    ``merged`` is first checkpointed to the session's checkpoint folder: this
-    cuts its lineage from the target's files (which the overwrite replaces)
-    and keeps the batch durable if an executor is lost during the write."""
-    stored = merged.checkpoint(eager=True)
-    (stored.hint("rebalance", "race_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("race_id").parquet(target))
+def _append(rows: DataFrame, target: str, version: str) -> None:
+    (rows.withColumn("version", F.lit(version)).hint("rebalance", "race_id")
+     .write.mode("append").partitionBy("version", "race_id").parquet(target))
 
 
 def _read_races(spark: SparkSession, path: str) -> DataFrame:
@@ -70,42 +59,41 @@ def _read_races(spark: SparkSession, path: str) -> DataFrame:
         "race_id", F.col("race_id").cast("bigint"))
 
 
-def _touched(existing_path: str, batch: DataFrame) -> DataFrame:
-    spark = batch.sparkSession
-    races = batch.select("race_id").distinct()
-    existing = _read_races(spark, existing_path)
-    # A semi join on the partition column: when the touched races are few
-    # enough to broadcast, the scan prunes to their folders.
-    return existing.join(bounded_broadcast(races, MAX_TOUCHED_BROADCAST), "race_id", "left_semi")
+def _newest(table: DataFrame) -> DataFrame:
+    """Each race's rows of the last version that touched it."""
+    last = table.groupBy("race_id").agg(F.max("version").alias("version"))
+    return table.join(last, ["race_id", "version"]).where(F.col("driver_id").isNotNull())
+
+
+def laps_of_races(spark: SparkSession, target: str, races: DataFrame) -> DataFrame:
+    """Stored current laps of ``races``.  Their ids are named in the filter, so
+    the scan opens only their folders; very many races are joined instead."""
+    stored = _read_races(spark, target).select(*UPSERT_COLUMNS)
+    ids = [r.race_id for r in races.select("race_id").distinct().limit(MAX_NAMED_RACES + 1).collect()]
+    if len(ids) > MAX_NAMED_RACES:
+        return current_laps(stored.join(races.select("race_id").distinct(), "race_id", "left_semi"))
+    return current_laps(stored.where(F.col("race_id").isin(ids)))
 
 
 class LapUpsert:
-    """``foreachBatch`` sink keeping the current-lap table at ``target``
-    (partitioned by race_id).  ``after`` is called with the merged rows of the
-    touched races, for tables derived from current laps."""
+    """``foreachBatch`` sink adding a batch's current laps to the table at
+    ``target``.  ``after`` is called with the current laps of the races the batch
+    touched, these races and the version, for tables derived from current laps."""
 
-    def __init__(self, target: str, after: Callable[[DataFrame], None] | None = None):
+    def __init__(self, target: str, after: Callable[[DataFrame, DataFrame, str], None] | None = None):
         self.target = target
         self.after = after
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ensure_checkpoint_dir(spark)
-        # The batch's current laps are read by several actions (the empty
-        # check, the touched races, the merge): cache them for this batch.
         fresh = current_laps(batch).select(*UPSERT_COLUMNS).persist()
         try:
             if fresh.isEmpty():
                 return
-            if path_exists(spark, self.target):
-                before = _touched(self.target, fresh).select(*UPSERT_COLUMNS)
-                merged = current_laps(before.unionByName(fresh))
-            else:
-                merged = fresh
-            _replace_races(merged.select(*UPSERT_COLUMNS), self.target)
+            version = _version(batch_id)
+            _append(fresh, self.target, version)
             if self.after is not None:
-                touched = _touched(self.target, fresh).select(*UPSERT_COLUMNS)
-                self.after(touched)
+                races = fresh.select("race_id").distinct()
+                self.after(laps_of_races(batch.sparkSession, self.target, races), races, version)
         finally:
             fresh.unpersist()
 
@@ -138,7 +126,8 @@ def run_until(query: StreamingQuery, batches: int | None = None, timeout_s: floa
 
 
 def read_upserted(spark: SparkSession, target: str) -> DataFrame:
-    return _read_races(spark, target).select(*UPSERT_COLUMNS)
+    """The current laps among all stored versions."""
+    return current_laps(_read_races(spark, target).select(*UPSERT_COLUMNS))
 
 
 def lap_upsert(spark: SparkSession, landing: str, target: str, checkpoint: str,
@@ -156,37 +145,6 @@ def lap_upsert(spark: SparkSession, landing: str, target: str, checkpoint: str,
     return read_upserted(spark, target)
 
 
-class BoardUpsert:
-    """``foreachBatch`` sink of the running-order aggregation (update mode):
-    replaces the updated drivers' rows and renumbers the touched races."""
-
-    def __init__(self, target: str):
-        self.target = target
-
-    def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        ensure_checkpoint_dir(spark)
-        # Cached for this batch, so the several actions below do not rerun
-        # the stateful aggregation that produced the updates.
-        updated = updates.select("race_id", "driver_id", F.col("last.lap_number").alias("laps_done"),
-                                 F.col("last.lap_start").alias("last_lap_start"), "last").persist()
-        try:
-            if updated.isEmpty():
-                return
-            rows = updated
-            if path_exists(spark, self.target):
-                before = _touched(self.target, updated).select("race_id", "driver_id", "laps_done",
-                                                               "last_lap_start", "last")
-                both = before.unionByName(updated)
-                newest = Window.partitionBy("race_id", "driver_id").orderBy(F.col("last").desc())
-                rows = both.withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n")
-            order = Window.partitionBy("race_id").orderBy(
-                F.col("laps_done").desc(), F.col("last_lap_start").asc(), F.col("driver_id").asc())
-            _replace_races(rows.withColumn("running_position", F.row_number().over(order)), self.target)
-        finally:
-            updated.unpersist()
-
-
 def running_order(spark: SparkSession, landing: str, target: str, checkpoint: str,
                   max_files_per_trigger: int = 1) -> DataFrame:
     """Live timing board: per race and driver the laps completed and when the
@@ -196,13 +154,20 @@ def running_order(spark: SparkSession, landing: str, target: str, checkpoint: st
     A streaming aggregation in update mode keeps, per race and driver, the
     largest (lap_number, received_at, lap_id, lap_start): the last lap's
     current delivery.  Its state is checkpointed with the query; no row is
-    dropped for lateness."""
+    dropped for lateness.  Every batch stores the drivers it changed, and the
+    board is their newest rows."""
     feed = read_feed(spark, landing, max_files_per_trigger).where(F.col("driver_id").isNotNull())
     agg = feed.groupBy("race_id", "driver_id").agg(
         F.max(F.struct("lap_number", "received_at", "lap_id", "lap_start")).alias("last"))
-    q = start(agg, BoardUpsert(target), checkpoint, output_mode="update")
+    q = start(agg, lambda updates, batch_id: _append(updates, target, _version(batch_id)), checkpoint,
+              output_mode="update")
     run_until(q)
-    return _read_races(spark, target).select(*BOARD_COLUMNS)
+    board = _read_races(spark, target).groupBy("race_id", "driver_id").agg(F.max("last").alias("last")).select(
+        "race_id", "driver_id", F.col("last.lap_number").alias("laps_done"),
+        F.col("last.lap_start").alias("last_lap_start"))
+    order = Window.partitionBy("race_id").orderBy(
+        F.col("laps_done").desc(), F.col("last_lap_start").asc(), F.col("driver_id").asc())
+    return board.withColumn("running_position", F.row_number().over(order)).select(*BOARD_COLUMNS)
 
 
 def pace_windows(current: DataFrame, minutes: int = 5) -> DataFrame:
@@ -217,15 +182,17 @@ def pace_windows(current: DataFrame, minutes: int = 5) -> DataFrame:
                     F.col("w.end").alias("window_end"), "laps", "mean_lap_s", "best_lap_s"))
 
 
-class WindowRefresh:
-    """Recompute the pace windows of the races a batch touched."""
+class RaceRefresh:
+    """Recompute a derived table for the races a batch touched.  A race left
+    without rows is stored as one row without a driver, which hides its
+    earlier versions."""
 
-    def __init__(self, target: str, minutes: int = 5):
+    def __init__(self, target: str, derive: Callable[[DataFrame], DataFrame]):
         self.target = target
-        self.minutes = minutes
+        self.derive = derive
 
-    def __call__(self, touched_laps: DataFrame) -> None:
-        _replace_races(pace_windows(touched_laps, self.minutes), self.target)
+    def __call__(self, laps: DataFrame, races: DataFrame, version: str) -> None:
+        _append(races.join(self.derive(laps), "race_id", "left"), self.target, version)
 
 
 def live_pace_windows(spark: SparkSession, landing: str, laps_target: str, windows_target: str,
@@ -234,20 +201,10 @@ def live_pace_windows(spark: SparkSession, landing: str, laps_target: str, windo
     stream.  Corrections replace a lap's earlier delivery, so windows are
     recomputed for touched races from the current-lap table rather than
     accumulated; late rows still count."""
-    sink = LapUpsert(laps_target, after=WindowRefresh(windows_target, minutes))
+    sink = LapUpsert(laps_target, after=RaceRefresh(windows_target, lambda laps: pace_windows(laps, minutes)))
     q = start(read_feed(spark, landing, max_files_per_trigger), sink, checkpoint)
     run_until(q)
-    return _read_races(spark, windows_target).select(*WINDOW_COLUMNS)
-
-
-class PositionRefresh:
-    """Recompute the lap-by-lap order of the races a batch touched."""
-
-    def __init__(self, target: str):
-        self.target = target
-
-    def __call__(self, touched_laps: DataFrame) -> None:
-        _replace_races(lap_positions(touched_laps), self.target)
+    return _newest(_read_races(spark, windows_target)).select(*WINDOW_COLUMNS)
 
 
 def live_lap_positions(spark: SparkSession, landing: str, laps_target: str, positions_target: str,
@@ -256,7 +213,7 @@ def live_lap_positions(spark: SparkSession, landing: str, laps_target: str, posi
     stream.  A correction can move a driver on a lap already ranked, so the
     positions of every race a batch touches are recomputed from its current
     laps rather than accumulated; late rows still count."""
-    sink = LapUpsert(laps_target, after=PositionRefresh(positions_target))
+    sink = LapUpsert(laps_target, after=RaceRefresh(positions_target, lap_positions))
     q = start(read_feed(spark, landing, max_files_per_trigger), sink, checkpoint)
     run_until(q)
-    return _read_races(spark, positions_target).select(*POSITION_COLUMNS)
+    return _newest(_read_races(spark, positions_target)).select(*POSITION_COLUMNS)

@@ -1,6 +1,9 @@
 import os
+import re
 from datetime import timedelta
 
+import pytest
+
 from gridform.operators.cleaning import current_laps
 from gridform.operators.comparisons import lap_positions
 from gridform.streaming import laps as streaming
@@ -88,3 +91,53 @@ def test_live_lap_positions_follow_corrections(spark, scratch):
     assert sorted(out.select(cols).collect()) == want
     leader = [r for r in want if r.race_id == 1 and r.lap_number == 1 and r.position == 1]
     assert [r.driver_id for r in leader] == [8]
+
+
+def later(row, lap_time_ms, days=2):
+    """A correction of a delivered lap."""
+    return tuple([row[0] + 500 * days, *row[1:7], lap_time_ms, *row[8:14], row[14] + timedelta(days=days)])
+
+
+def test_race_without_usable_laps_left_has_no_windows_or_positions(spark, scratch):
+    rows = lap_rows(1, 7, [[90, 91]]) + lap_rows(5, 7, [[95]])
+    rows.append(later(rows[-1], None))
+    landing = os.path.join(scratch, "landing")
+    land(spark, rows, landing, 4)
+    windows = streaming.live_pace_windows(spark, landing, os.path.join(scratch, "laps1"), os.path.join(scratch, "windows"),
+                                          os.path.join(scratch, "ckpt1"))
+    assert {r.race_id for r in windows.collect()} == {1}
+    positions = streaming.live_lap_positions(spark, landing, os.path.join(scratch, "laps2"),
+                                             os.path.join(scratch, "positions"), os.path.join(scratch, "ckpt2"))
+    assert {r.race_id for r in positions.collect()} == {1}
+
+
+def test_failed_and_repeated_batch_keeps_earlier_laps(spark, scratch):
+    rows, target = feed_rows(), os.path.join(scratch, "laps")
+
+    def stop(*_):
+        raise RuntimeError("stopped after the write")
+
+    streaming.LapUpsert(target)(laps_frame(spark, rows[:4]), 0)
+    with pytest.raises(RuntimeError):
+        streaming.LapUpsert(target, after=stop)(laps_frame(spark, rows[4:]), 1)
+    streaming.LapUpsert(target)(laps_frame(spark, rows[4:]), 1)
+    assert sorted(streaming.read_upserted(spark, target).select(KEY).collect()) == expected(spark, rows)
+
+
+def test_scan_opens_only_touched_races(spark, scratch):
+    target = os.path.join(scratch, "laps")
+    streaming.LapUpsert(target)(laps_frame(spark, feed_rows()), 0)
+    found = streaming.laps_of_races(spark, target, spark.createDataFrame([(2,)], "race_id bigint"))
+    assert {r.race_id for r in found.collect()} == {2}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*race_id[^\]]* = 2\)", plan)
+
+
+def test_time_limit_stops_the_query_and_raises(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    land(spark, feed_rows(), landing, 3)
+    query = streaming.start(streaming.read_feed(spark, landing), streaming.LapUpsert(os.path.join(scratch, "laps")),
+                            os.path.join(scratch, "ckpt"))
+    with pytest.raises(TimeoutError):
+        streaming.run_until(query, timeout_s=0)
+    assert not query.isActive
