@@ -116,19 +116,21 @@ def roster_merge(spark: SparkSession, root: str, out: str | None = None,
     Per driver the last change by ``changed_at`` (ties: larger ``change_id``)
     wins; a ``delete`` removes the driver.  Rows of an existing ``dimension``
     take part as earlier changes, so merging the same feed twice, in any
-    order, gives the same dimension.  Written under a new run folder.
+    order, gives the same dimension.  The table written under a new run folder
+    keeps deletes as rows with ``op`` = ``delete``; given back as ``dimension``, it
+    stops an older change from bringing a deleted driver back.
     """
     changes = read_table(spark, root, "driver_roster")
     cols = ["driver_id", "driver", "full_name", "driver_number", "team", "nationality",
             "changed_at", "change_id"]
     feed = changes.select(*cols, "op")
     if dimension is not None:
-        feed = feed.unionByName(dimension.select(*cols).withColumn("op", F.lit("upsert")))
+        op = F.col("op") if "op" in dimension.columns else F.lit("upsert")
+        feed = feed.unionByName(dimension.select(*cols, op.alias("op")))
     latest = feed.groupBy("driver_id").agg(
         F.max_by(F.struct(*cols[1:], "op"), F.struct("changed_at", "change_id")).alias("_c"))
-    current = latest.select("driver_id", "_c.*").where(F.col("op") != "delete").select(*cols)
     path = os.path.join(run_dir(spark, "roster_merge", out), "drivers")
-    return _write_read(current, path).select(*cols)
+    return _write_read(latest.select("driver_id", "_c.*"), path).where(F.col("op") != "delete").select(*cols)
 
 
 def tolerant_history_load(spark: SparkSession, root: str) -> DataFrame:
@@ -150,9 +152,13 @@ def history_status(ctx: Context, target_races: DataFrame | None = None) -> DataF
                           (any_used == 0).alias("all_skipped"))
 
 
-def require_history(status: DataFrame) -> None:
-    """Raise when any target has no usable history race."""
-    bad = status.where(F.col("all_skipped")).select("target_race_id").distinct().limit(20).collect()
+def require_history(status: DataFrame, target_races: DataFrame | None = None) -> None:
+    """Raise when any target has no usable history race.  ``status`` has no rows for
+    the first race of a season; ``target_races`` names the targets, so that these count, too."""
+    asked = status.select("target_race_id") if target_races is None else target_races.select(
+        F.col("race_id").alias("target_race_id"))
+    usable = status.where(~F.col("all_skipped")).select("target_race_id")
+    bad = asked.distinct().join(usable, "target_race_id", "left_anti").limit(20).collect()
     if bad:
         ids = ", ".join(str(r[0]) for r in bad)
         raise ValueError(f"targets without usable history: {ids}")

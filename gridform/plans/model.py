@@ -116,12 +116,15 @@ def model_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Pace model on every completed race (trained on earlier rounds, one
     pooled model) against the drivers' actual strict mean lap in that race."""
     ctx = Context(spark, root)
-    run = run_model_pipeline(ctx, target_races=backtest_targets(ctx.tables.calendar))
+    targets = backtest_targets(ctx.tables.calendar)
+    run = run_model_pipeline(ctx, target_races=targets)
     actual = ctx.strict_stats.select("race_id", "driver_id", F.col("avg_lap_s").alias("actual_s"))
     both = run.ranking.select("race_id", "driver_id", "predicted_pace_s").join(
         actual, ["race_id", "driver_id"]).where(F.col("predicted_pace_s").isNotNull())
     errors = both.groupBy("race_id").agg(
         F.count(F.lit(1)).alias("compared"),
         F.avg(F.abs(F.col("predicted_pace_s") - F.col("actual_s"))).alias("mae_s"))
-    return errors.join(spearman(both, "predicted_pace_s", "actual_s"), "race_id").select(
+    found = errors.join(spearman(both, "predicted_pace_s", "actual_s"), "race_id")
+    # A race with nobody to compare keeps its row.
+    return targets.select("race_id").join(found, "race_id", "left").fillna(0, ["compared"]).select(
         "race_id", "compared", "mae_s", "spearman")

@@ -154,7 +154,7 @@ def run_score_pipeline(ctx: Context, settings: ScoreSettings = ScoreSettings(),
     """End to end: check history, write the history feature table, score and
     rank every scheduled race, write rankings and report lines.  Returns the
     stored ranking and the run folder."""
-    require_history(history_status(ctx))
+    require_history(history_status(ctx), ctx.targets)
     timeline_src, base = build_history(ctx, out)
     timeline = timeline_src.select(
         "race_id", "driver_id", "championship", "season", "race_seq",
@@ -181,12 +181,15 @@ def prediction_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Score ranking of every completed race (history: its earlier completed
     rounds) compared with the actual finishes: rank correlation and podium hits."""
     ctx = Context(spark, root)
-    ranked = rank_scored(_scored(ctx, target_races=backtest_targets(ctx.tables.calendar)))
+    targets = backtest_targets(ctx.tables.calendar)
+    ranked = rank_scored(_scored(ctx, target_races=targets))
     actual = ctx.results.select("race_id", "driver_id", "finish_position").where(
         F.col("finish_position").isNotNull())
     compared = ranked.select("race_id", "driver_id", "predicted_position").join(
         actual, ["race_id", "driver_id"])
-    return rank_agreement(compared)
+    # A race with nobody to compare keeps its row.
+    return targets.select("race_id").join(rank_agreement(compared), "race_id", "left").fillna(
+        0, ["compared", "podium_hits"])
 
 
 def rank_agreement(compared: DataFrame) -> DataFrame:

@@ -41,3 +41,11 @@ def test_rank_correlation_with_ties_and_constants(spark):
     # Race 1: ranks (1, 2, 3) against (1, 2.5, 2.5).
     assert got[1] == pytest.approx(0.8660254, abs=1e-6)
     assert got[2] is None and got[3] is None
+
+
+def test_first_race_of_a_season_fails_for_want_of_history(spark):
+    cal = calendar(spark, [(1, 1, "scheduled"), (2, 2, "scheduled")])
+    status = spark.createDataFrame([(2, 1, 1, True, False)], "target_race_id bigint, race_id bigint, race_seq int, "
+                                   "used boolean, all_skipped boolean")
+    with pytest.raises(ValueError, match="history: 1$"):
+        require_history(status, targets(cal))
