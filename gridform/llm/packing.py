@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import math
 import os
-import re
 import zlib
-from functools import reduce
+from functools import lru_cache, reduce
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -14,45 +14,88 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridform.llm.tables import equip_workers, stored
+from gridform.llm.tables import equip_workers, stored, text_chunks
+from gridform.llm.words import mixed, words_of
 
 PIECE_TYPE = "doc_id {id}, piece int, start long, length long, ids_crc32 long"
-_TAIL = re.compile(r"^(.*?)([.,;:!?]*)$", re.DOTALL)
+#: Words end at blanks and line ends, and case counts.
+_BREAKS = np.isin(np.arange(256), [32, 10])
+_EXACT = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
 class WordEncoder:
-    """Token ids of texts under a tokenizer that never joins characters across white space.
+    """Token ids of texts under a tokenizer that never joins characters across blanks and line ends.
 
-    Texts repeat their words, so ids are kept per word, at most ``kept`` of them."""
+    Texts repeat their words, so ids are kept per word, at most ``kept`` words of them: in arrays sorted by the
+    words' 64-bit hashes, which take some 25 bytes a word."""
 
-    def __init__(self, path: str, kept: int = 200_000):
+    def __init__(self, path: str, kept: int = 1_500_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.kept = kept
-        self.known: dict[str, bytes] = {"": b""}
-        self.cores: dict[str, bytes] = {"": b""}
-
-    def _encode(self, words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
-
-    def learn(self, words: set[str]) -> None:
-        # A word of letters and the punctuation after it are tokenised apart; its case is ignored. A capital
-        # sigma stays, as Python lowers it by its place in the word and the tokenizer does not.
-        parts = {w: (m[1] if "Σ" in w else m[1].lower(), m[2]) if (m := _TAIL.match(w)) and m[1].isalpha() else (w, "") for w in words}
-        new = [p for p in {p for pair in parts.values() for p in pair} if p not in self.cores]
-        self.cores.update(zip(new, self._encode(new)))
-        self.known.update((w, self.cores[a] + self.cores[b]) for w, (a, b) in parts.items())
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit numbers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = {word for words in split for word in words if word not in self.known}
-        if len(self.known) + len(new) > self.kept:
-            self.known, self.cores, new = {"": b""}, {"": b""}, {word for words in split for word in words}
-        self.learn(new)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        self.forget()
+
+    def forget(self) -> None:
+        self.hashes, self.flat = np.zeros(0, np.uint64), np.zeros(0, "<u4")
+        self.firsts, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.uint32)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Add ids of new words, given in the order of their hashes."""
+        ids, sizes = [], []
+        for some in batched(words, 1000):
+            found = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(found.ids, "<u4"))
+            sizes.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(some)))
+        sizes = np.concatenate(sizes).astype(np.uint32)
+        firsts = (len(self.flat) + np.cumsum(sizes, dtype=np.int64) - sizes).astype(np.uint32)
+        self.flat = np.concatenate([self.flat, *ids])
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes, self.firsts, self.sizes = (
+            np.insert(old, at, new) for old, new in ((self.hashes, hashes), (self.firsts, firsts), (self.sizes, sizes)))
+
+    def _ids(self, data: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+        words = words_of(data, bounds, _BREAKS, _EXACT)
+        hashes, example, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+        new = self._unknown(hashes)
+        if len(self.hashes) + new.sum() > self.kept:
+            self.forget()
+            new[:] = True
+        if new.any():
+            raw = data.tobytes()
+            starts, ends = words.starts[example[new]].tolist(), words.ends[example[new]].tolist()
+            self._learn(hashes[new], [raw[a:b].decode() for a, b in zip(starts, ends)])
+        at = np.searchsorted(self.hashes, hashes)[which]
+        sizes = self.sizes[at].astype(np.int64)
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.flat[np.repeat(self.firsts[at] - ends[:-1], sizes) + np.arange(ends[-1])]
+        cuts = ends[words.bounds].tolist()
+        return [ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+
+    def _unknown(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.hashes):
+            return np.ones(len(hashes), bool)
+        return self.hashes[np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)] != hashes
+
+    def ids(self, texts: pa.Array, limit: int = 500_000):
+        """Each text's ids in order, as little-endian unsigned 32-bit numbers; a null is an empty text."""
+        for _, data, bounds in text_chunks(texts, limit):
+            if len(data) <= 2 * limit:
+                yield from self._ids(data, bounds)
+                continue
+            raw, parts, first = data.tobytes(), [], 0
+            while first < len(raw):  # a very long text, cut at blanks
+                last = raw.find(b" ", first + limit)
+                last = len(raw) if last < 0 else last
+                parts += self._ids(data[first:last], np.array([0, last - first]))
+                first = last
+            yield b"".join(parts)
+
+
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> WordEncoder:
+    return WordEncoder(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -60,14 +103,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def pieces(batches):
-        encoder = WordEncoder(tokenizer_path)  # gone with the task, so that idle workers hold no words
+        encoder = _encoder(tokenizer_path)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 part = batch.slice(first, 256)
-                ids = encoder.ids([t or "" for t in part.column("text").to_pylist()])
                 rows = []
-                for row, data in enumerate(ids):
+                for row, data in enumerate(encoder.ids(part.column("text"))):
                     data += end
                     for k, at in enumerate(range(0, len(data), 4 * capacity)):
                         cut = data[at:at + 4 * capacity]

@@ -46,20 +46,22 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return of(_BASE), of(_INVERSE)
 
 
-def words_of(data: np.ndarray, bounds: np.ndarray) -> Words:
-    """The words of texts that lie one after another in ``data``, cut at ``bounds``."""
+def words_of(data: np.ndarray, bounds: np.ndarray, space: np.ndarray = _SPACE, values: np.ndarray = _VALUES) -> Words:
+    """The words of texts that lie one after another in ``data``, cut at ``bounds``.
+
+    ``space`` marks the bytes between words, ``values`` gives each byte's number for the hashes."""
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(none.astype(np.uint64), none, none, np.zeros(len(bounds), np.int64))
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = ~space[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[bounds] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
     up, down = _powers(1 << max(19, len(data).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_VALUES[data] * up[:len(data)], out=sums[1:])
+    np.cumsum(values[data] * up[:len(data)], out=sums[1:])
     hashes = mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
     return Words(hashes, starts, ends, np.searchsorted(starts, bounds))
 

@@ -5,6 +5,7 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -124,7 +125,7 @@ def test_words_are_encoded_as_in_the_whole_text():
     encoder = packing.WordEncoder(queries.tokenizer_file(), kept=20)
     for text in ("Don't STOP, l'été: ÉTÉ!? 3.14\t<|endoftext|> İstanbul ½ a b", "", "  x \n y's", "ΟΔΟΣ ΟΔΟΣ. éa"):
         whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(encoder.ids([text])[0], "<u4").tolist() == whole
+        assert np.frombuffer(next(encoder.ids(pa.array([text]))), "<u4").tolist() == whole
 
 
 def test_benchmark_hits(spark, docs):
