@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
+from collections.abc import Callable
 from typing import NamedTuple
 from zlib import crc32
 
@@ -23,8 +23,7 @@ class Model(NamedTuple):
     factors: np.ndarray  # one row per term
 
 
-@lru_cache(maxsize=100_000)
-def _terms(word: bytes) -> tuple[int, ...]:
+def word_terms(word: bytes) -> tuple[int, ...]:
     """A word and its first 4, 5 and 6 letters, hashed: inflected forms of an insult share a beginning."""
     word = word.strip(b".,;:!?\"'()[]{}*#$%&|")
     letters = word.decode("utf-8", "ignore")
@@ -32,14 +31,29 @@ def _terms(word: bytes) -> tuple[int, ...]:
                   (f"={letters}", *(f"{n}{letters[:n]}" for n in (4, 5, 6) if len(letters) >= n))} if letters else ())
 
 
-def text_terms(text: str) -> np.ndarray:
-    """Sorted distinct hashed terms of a text; case counts only outside A-Z."""
+def text_terms(text: str | None, terms: Callable[[bytes], tuple[int, ...]] = word_terms) -> np.ndarray:
+    """Sorted distinct ``terms`` of a text's words; case counts only outside A-Z."""
     found: set[int] = set()
     for word in set((text or "").encode("utf-8", "replace").lower().split()):
-        found.update(_terms(word))
+        if some := terms(word):
+            found.update(some)
     return np.array(sorted(found), np.int64)
 
 
+class _Places(dict):
+    """Where a word's terms are in a model, for the words met so far."""
+
+    def __init__(self, model: Model, kept: int = 200_000):
+        self.at = {term: i for i, term in enumerate(model.terms.tolist())}
+        self.kept = kept
+
+    def __missing__(self, word: bytes) -> tuple[int, ...]:
+        if len(self) >= self.kept:
+            self.clear()
+        self[word] = found = tuple(self.at[t] for t in word_terms(word) if t in self.at)
+        return found
+
+
 def probabilities(model: Model, present: list[np.ndarray]) -> np.ndarray:
     """Chance of label 1 for texts given by the positions of their terms in the model."""
     raw = np.full(len(present), model.bias)
@@ -125,15 +139,13 @@ def with_toxicity(docs: DataFrame, model: Model, column: str, text_column: str =
     equip_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    places: list[_Places] = []  # filled by each task for itself
+
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        known = shared.value
-        present = []
-        for text in texts:
-            found = text_terms(text.as_py())
-            at = np.searchsorted(known.terms, found)
-            at[at == len(known.terms)] = 0
-            present.append(at[known.terms[at] == found] if len(known.terms) else at[:0])
-        return pa.array(probabilities(known, present), pa.float64())
+        if not places:
+            places.append(_Places(shared.value))
+        present = [text_terms(text.as_py(), places[0].__getitem__) for text in texts]
+        return pa.array(probabilities(shared.value, present), pa.float64())
 
     return docs.withColumn(column, score.asNondeterministic()(F.col(text_column)))
