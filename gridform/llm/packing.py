@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import os
-import zlib
 from functools import lru_cache, reduce
 from itertools import batched
 
@@ -17,7 +16,9 @@ from pyspark.sql import functions as F
 from gridform.llm.tables import equip_workers, stored, text_chunks
 from gridform.llm.words import mixed, words_of
 
-PIECE_TYPE = "doc_id {id}, piece int, start long, length long, ids_crc32 long"
+PIECE_TYPE = "doc_id {id}, piece int, start long, length long, ids array<int>"
+#: Token ids that one record batch holds, give or take a piece.
+BATCH_IDS = 1_000_000
 #: Words end at blanks and line ends, and case counts.
 _BREAKS = np.isin(np.arange(256), [32, 10])
 _EXACT = mixed(np.arange(1, 257, dtype=np.uint64))
@@ -99,26 +100,35 @@ def _encoder(path: str) -> WordEncoder:
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
-    """One row per document: its ids closed by ``end_id``; one of more than ``capacity`` ids is cut."""
+    """One row per document with its ``ids``, closed by ``end_id``; one of more than ``capacity`` ids is cut."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
+    def table(doc_ids: pa.Array, rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
+        row, piece, start, cuts = zip(*rows)
+        lengths = np.array([len(cut) // 4 for cut in cuts], np.int64)
+        ids = pa.array(np.frombuffer(b"".join(cuts), "<i4"))
+        ends = pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32))
+        return pa.RecordBatch.from_arrays(
+            [doc_ids.take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(lengths),
+             pa.ListArray.from_arrays(ends, ids)], names=["doc_id", "piece", "start", "length", "ids"])
+
     def pieces(batches):
         encoder = _encoder(tokenizer_path)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 part = batch.slice(first, 256)
-                rows = []
+                rows, held = [], 0
                 for row, data in enumerate(encoder.ids(part.column("text"))):
                     data += end
                     for k, at in enumerate(range(0, len(data), 4 * capacity)):
-                        cut = data[at:at + 4 * capacity]
-                        rows.append((row, k, at // 4, len(cut) // 4, zlib.crc32(cut)))
-                columns = list(zip(*rows))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(columns[0])), pa.array(columns[1], pa.int32()),
-                     *(pa.array(c, pa.int64()) for c in columns[2:])],
-                    names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                        rows.append((row, k, at // 4, data[at:at + 4 * capacity]))
+                        held += len(rows[-1][-1]) // 4
+                        if held >= BATCH_IDS:
+                            yield table(part.column("doc_id"), rows)
+                            rows, held = [], 0
+                if rows:
+                    yield table(part.column("doc_id"), rows)
 
     return docs.select("doc_id", "text").mapInArrow(pieces, PIECE_TYPE.format(id=kind))
 
@@ -218,7 +228,12 @@ def pack(pieces: DataFrame, capacity: int, per_partition: int = 50_000, max_roun
 def packed_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
     """Tokenise and pack ``docs`` (``doc_id``, ``text``; other columns are ignored).
 
-    One row per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id`` and ``offset``. A
-    null or empty text is the end id alone. Repeated rows are packed each."""
+    One row per piece: ``doc_id``, ``piece``, ``start``, ``length``, its token ``ids``, ``sequence_id`` and ``offset``. The ids
+    of a sequence's pieces, in the order of their offsets, are the training sequence. A null or empty text is the
+    end id alone. Repeated rows are packed each."""
     equip_workers(docs.sparkSession)
-    return pack(stored(token_pieces(docs, tokenizer_path, capacity, end_id), "pieces"), capacity)
+    pieces = token_pieces(docs, tokenizer_path, capacity, end_id)
+    pieces = stored(pieces.withColumn("_piece_row", F.monotonically_increasing_id()), "pieces")
+    # Only keys and lengths go through the rounds of packing; the ids are moved once, at the end.
+    places = pack(pieces.select("doc_id", "piece", "length", "_piece_row"), capacity)
+    return pieces.join(places.select("_piece_row", "sequence_id", "offset"), "_piece_row").drop("_piece_row")

@@ -5,7 +5,9 @@ Each function takes the session and the folder that holds the tables as ``<name>
 from __future__ import annotations
 
 import os
+import zlib
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +39,14 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """All documents as pieces of token sequences of 4096, as few as possible."""
-    return packing.packed_documents(table(spark, root, "documents"), tokenizer_file(), SEQUENCE_TOKENS)
+    """Where all documents lie in token sequences of 4096, as few as possible, with a checksum of each piece's ids."""
+    packed = packing.packed_documents(table(spark, root, "documents"), tokenizer_file(), SEQUENCE_TOKENS)
+
+    @F.arrow_udf("long")
+    def checksum(ids: pa.Array) -> pa.Array:
+        return pa.array([zlib.crc32(piece.values.to_numpy().astype("<u4")) for piece in ids], pa.int64())
+
+    return packed.select("doc_id", "piece", "start", "length", checksum("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:

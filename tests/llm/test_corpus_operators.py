@@ -121,6 +121,20 @@ def test_packing_is_gapless_and_as_short_as_possible(docs, texts):
     assert (rows["piece"] == 0).sum() == len(texts)
 
 
+def test_packed_sequences_hold_the_token_ids(docs, texts, monkeypatch):
+    monkeypatch.setattr(packing, "BATCH_IDS", 1000)
+    rows = packing.packed_documents(docs, queries.tokenizer_file(), 512).collect()
+    assert all(len(r.ids) == r.length for r in rows)
+    encode = packing.WordEncoder(queries.tokenizer_file()).tokenizer.encode
+    want = Counter((i, *encode(t or "", add_special_tokens=False).ids, 1) for i, t in texts if i is not None)
+    found = {}
+    for r in rows:
+        if r.doc_id not in (None, 11):
+            found.setdefault(r.doc_id, {})[r.start] = r.ids
+    got = Counter((i, *(x for start in sorted(p) for x in p[start])) for i, p in found.items())
+    assert got == Counter({k: n for k, n in want.items() if k[0] != 11})
+
+
 def test_words_are_encoded_as_in_the_whole_text():
     encoder = packing.WordEncoder(queries.tokenizer_file(), kept=20)
     for text in ("Don't STOP, l'été: ÉTÉ!? 3.14\t<|endoftext|> İstanbul ½ a b", "", "  x \n y's", "ΟΔΟΣ ΟΔΟΣ. éa"):
