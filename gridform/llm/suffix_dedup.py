@@ -12,10 +12,10 @@ import hashlib
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridform.llm.tables import equip_workers, stored, text_chunks
+from gridform.llm.tables import equip_workers, stored, text_chunks, text_or_empty
 from gridform.llm.words import _powers, mixed
 from gridform.sources.tables import bounded_broadcast
 
@@ -118,6 +118,11 @@ def repeated_in_parts(parts: list[bytes], counts: np.ndarray, length: int) -> li
     return out
 
 
+def text_digest() -> Column:
+    """Tells texts apart where ids do not: rows may share an id or have none."""
+    return F.unhex(F.sha2(text_or_empty().cast("binary"), 256))
+
+
 def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``n_bytes``, ``spans`` (``start``, ``end`` in bytes, apart and in
     order) and the text's ``digest``.
@@ -133,14 +138,15 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
             for _, data, bounds in text_chunks(batch.column("text"), 2_000_000):
                 for a, b in zip(bounds, bounds[1:]):
                     found = anchors_of(data[a:b], length)
-                    rows.append((int(b - a), hashlib.blake2b(data[a:b].tobytes(), digest_size=16).digest(), *found))
-            columns = list(zip(*rows)) or [[]] * 5
-            kinds = (pa.int64(), pa.binary(), *[pa.list_(pa.int64())] * 3)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds))],
-                                             names=["doc_id", "n_bytes", "digest", "anchors", "firsts", "lasts"])
-
-    texts = docs.select("doc_id", "text").mapInArrow(
-        find, f"doc_id {kind}, n_bytes long, digest binary, anchors array<long>, firsts array<long>, lasts array<long>")
+                    rows.append((int(b - a), *found))
+            columns = list(zip(*rows)) or [[]] * 4
+            kinds = (pa.int64(), *[pa.list_(pa.int64())] * 3)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("digest"), *(pa.array(c, k) for c, k in zip(columns, kinds))],
+                                             names=["doc_id", "digest", "n_bytes", "anchors", "firsts", "lasts"])
+
+    docs = docs.select("doc_id", "text", text_digest().alias("digest"))
+    texts = docs.mapInArrow(
+        find, f"doc_id {kind}, digest binary, n_bytes long, anchors array<long>, firsts array<long>, lasts array<long>")
     texts = stored(texts.withColumn("row", F.monotonically_increasing_id()), "anchors")
     copies = stored(texts.groupBy("digest").agg(F.count("*").alias("n"), F.min("row").alias("kept_row")).where("n > 1"), "copies")
     once = texts.join(bounded_broadcast(copies, 1_000_000), "digest", "left").where("kept_row is null or kept_row = row")
@@ -152,14 +158,12 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     twice = places.groupBy("anchor").agg(lowest.alias("low"), highest.alias("high")).where("low <> high").select("anchor")
     twice = stored(places.join(twice, "anchor", "left_semi"), "repeated-anchors")
     wanted = twice.groupBy("row").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("places"))
-    wanted = wanted.join(once.select("row", F.col("doc_id").alias("_wanted"), "digest"), "row")
+    wanted = wanted.join(once.select("row", F.col("doc_id").alias("_wanted"), F.col("digest").alias("_digest")), "row")
 
     def cut(batches):
         for batch in batches:
             for i in range(batch.num_rows):
                 text = (batch.column("text")[i].as_py() or "").encode()
-                if hashlib.blake2b(text, digest_size=16).digest() != batch.column("digest")[i].as_py():
-                    continue  # another text under the same id
                 rows = [(p["anchor"], p["first"], text[p["first"]:p["last"] + length]) for p in batch.column("places")[i].as_py()]
                 anchor, first, part = zip(*rows)
                 marks = [hashlib.blake2b(p, digest_size=16).digest() for p in part]
@@ -168,8 +172,8 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
                      pa.array(first, pa.int64()), pa.array(marks, pa.binary()), pa.array(part, pa.binary())],
                     names=["anchor", "row", "first", "mark", "part"])
 
-    chosen = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("_wanted")))
-    parts = stored(chosen.select("text", "digest", "row", "places").mapInArrow(
+    chosen = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_wanted")) & (F.col("digest") == F.col("_digest")))
+    parts = stored(chosen.select("text", "row", "places").mapInArrow(
         cut, "anchor long, row long, first long, mark binary, part binary"), "parts")
     # Equal surroundings are copies of each other; one of them stands for all.
     marks = parts.groupBy("anchor", "mark").agg(F.count("*").alias("n"), F.min(F.struct("row", "first")).alias("one"))
@@ -205,13 +209,13 @@ def without_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
     Per row of ``docs``: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed), ``kept_sha256`` and ``kept``, the bytes
     that stay, as cuts may fall inside a character."""
     spans = stored(repeated_spans(docs, length), "spans")
-    some = spans.where("spans is not null").select(F.col("doc_id").alias("_id"), "digest", "spans").dropDuplicates(["_id", "digest"])
+    some = spans.where("spans is not null").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), "spans").dropDuplicates(["_id", "_digest"])
     kind = pa.struct([("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
 
     @F.arrow_udf("struct<n_removed:bigint,n_spans:bigint,kept:binary>")
-    def remove(texts: pa.Array, digests: pa.Array, spans: pa.Array) -> pa.Array:
+    def remove(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out = []
-        for text, digest, cuts in zip(texts.to_pylist(), digests.to_pylist(), spans.to_pylist()):
+        for text, cuts in zip(texts.to_pylist(), spans.to_pylist()):
             data, kept, at, runs = (text or "").encode(), [], 0, 0
             for cut in sorted(cuts or [], key=lambda c: c["start"]):
                 if cut["start"] > at or not runs:
@@ -222,7 +226,8 @@ def without_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
             out.append({"n_removed": len(data) - len(kept), "n_spans": runs, "kept": kept})
         return pa.array(out, kind)
 
-    joined = docs.select("doc_id", "text").join(some, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    done = joined.withColumn("_out", remove.asNondeterministic()("text", "digest", "spans"))
+    joined = docs.select("doc_id", "text", text_digest().alias("digest")).join(
+        some, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest")), "left")
+    done = joined.withColumn("_out", remove.asNondeterministic()("text", "spans"))
     return done.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "_out.n_removed", "_out.n_spans",
                        F.sha2(F.col("_out.kept"), 256).alias("kept_sha256"), "_out.kept")

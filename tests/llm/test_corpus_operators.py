@@ -97,6 +97,16 @@ def test_repeated_strings_match_brute_force(spark):
     assert Counter(map(tuple, got)) == Counter(want)
 
 
+def test_repeats_are_cut_from_the_right_text_where_ids_are_missing_or_shared(spark):
+    pick = random.Random(4)
+    shared, *own = ("".join(pick.choice("abcd") for _ in range(200)) for _ in range(7))
+    texts = [own[0] + "1" + shared, shared + "2" + own[1], own[2] + own[3], own[4] + "3" + shared + "4" + own[5]]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[2]), (5, texts[3]), (5, own[3][:70])]
+    got = suffix_dedup.without_repeated_strings(spark.createDataFrame(rows, KIND), 80).collect()
+    assert Counter((r.doc_id, r.n_bytes, r.n_removed) for r in got) == Counter(
+        [(None, 401, 200)] * 2 + [(None, 400, 0), (5, 602, 200), (5, 70, 0)])
+
+
 def test_shards_hold_every_row_and_their_limit(docs, texts):
     rows = sharding.shard_by_size(docs, 2_000).collect()
     assert Counter(r.doc_id for r in rows) == Counter(i for i, _ in texts)
