@@ -2,7 +2,8 @@
 
 Every string of the minimum length holds an anchor: the least hashed 64-byte piece in it. Equal strings have
 equal anchors, so only strings around anchors that occur twice can repeat. Their surroundings are brought
-together by anchor, and a Burrows-Wheeler transform of each bundle tells which strings repeat.
+together by anchor, and a Burrows-Wheeler transform of each bundle tells which strings repeat. Where an anchor has
+too many surroundings for a bundle, hashes of the strings themselves are counted.
 """
 
 from __future__ import annotations
@@ -22,9 +23,22 @@ from gridform.sources.tables import bounded_broadcast
 ANCHOR = 64
 #: Bytes that one transform covers.
 BUNDLE = 4_000_000
+#: Bytes of one anchor's surroundings from which on their strings are counted by hash instead.
+CROWD = 1_000_000
+#: Neighbouring strings that are first counted together, by the bytes that all of them hold.
+STEP = 16
 _BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
+def _piece_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of the ``ANCHOR`` bytes from each place on."""
+    up, down = _powers(1 << max(19, len(data).bit_length()))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTES[data] * up[:len(data)], out=sums[1:])
+    pieces = len(data) - ANCHOR + 1
+    return mixed((sums[ANCHOR:] - sums[:pieces]) * down[:pieces])
+
+
 def anchors_of(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of the anchors of a text's strings of ``length`` bytes, with the first and last start of
     the strings that share one."""
@@ -32,11 +46,8 @@ def anchors_of(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, n
     if starts <= 0:
         none = np.zeros(0, np.int64)
         return none, none, none
-    up, down = _powers(1 << max(19, len(data).bit_length()))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTES[data] * up[:len(data)], out=sums[1:])
-    pieces = len(data) - ANCHOR + 1
-    hashes = mixed((sums[ANCHOR:] - sums[:pieces]) * down[:pieces])
+    hashes = _piece_hashes(data)
+    pieces = len(hashes)
     # The least hash in every window: of a block's rest and the next block's beginning.
     width = length - ANCHOR + 1
     place = np.uint64(max(1, pieces.bit_length()))
@@ -118,6 +129,49 @@ def repeated_in_parts(parts: list[bytes], counts: np.ndarray, length: int) -> li
     return out
 
 
+def shared_bytes(part: bytes, anchor: int, runs: list[tuple[int, int]], length: int, step: int) -> list[tuple[int, int, bytes]]:
+    """``runs`` (first, end) of starts in ``part`` cut into runs of at most ``step``, each with a hash of the bytes that its strings share.
+
+    The cuts lie at fixed distances from the anchor, so equal strings fall into runs with equal hashes."""
+    last = len(part) - length
+    hashes = _piece_hashes(np.frombuffer(part, np.uint8)).view(np.int64)
+    at = last + int(np.argmax(hashes[last:] == anchor))
+    out = []
+    for first, end in runs:
+        for k in range((at - end + 1) // step, (at - first) // step + 1):
+            low, high = at - (k + 1) * step + 1, at - k * step
+            shared = hashlib.blake2b(part[high:low + length], digest_size=16).digest()
+            out.append((max(low, first), min(high + 1, end), shared))
+    return out
+
+
+def counted_strings(parts: DataFrame, length: int) -> DataFrame:
+    """``anchor``, ``mark`` and ``runs`` of the starts in ``parts`` whose strings occur in another part of the same anchor, too.
+
+    Nothing is gathered by anchor, so one may have any number of parts."""
+    found = None
+    for step in (STEP, 1):
+        def split(batches, step=step):
+            for batch in batches:
+                for first in range(0, batch.num_rows, 1000):
+                    rows = []
+                    for p in batch.slice(first, 1000).to_pylist():
+                        runs = [(0, len(p["part"]) - length + 1)] if p["runs"] is None else [(r["a"], r["b"]) for r in p["runs"]]
+                        rows += [(p["anchor"], p["mark"], *run) for run in shared_bytes(p["part"], p["anchor"], runs, length, step)]
+                    kinds = (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.binary())
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
+                                                     names=["anchor", "mark", "a", "b", "shared"])
+
+        runs = F.lit(None).cast("array<struct<a:long,b:long>>").alias("runs")
+        chosen = parts.select("*", runs) if found is None else parts.join(found, ["anchor", "mark"])
+        strings = stored(chosen.select("anchor", "mark", "part", "runs").mapInArrow(
+            split, "anchor long, mark binary, a long, b long, shared binary"), "strings")
+        twice = strings.groupBy("anchor", "shared").count().where("count > 1").select("anchor", "shared")
+        found = strings.join(twice, ["anchor", "shared"], "left_semi").groupBy("anchor", "mark").agg(
+            F.collect_list(F.struct("a", "b")).alias("runs"))
+    return found
+
+
 def text_digest() -> Column:
     """Tells texts apart where ids do not: rows may share an id or have none."""
     return F.unhex(F.sha2(text_or_empty().cast("binary"), 256))
@@ -179,9 +233,13 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     marks = parts.groupBy("anchor", "mark").agg(F.count("*").alias("n"), F.min(F.struct("row", "first")).alias("one"))
     alone = marks.groupBy("anchor").agg(F.count("*").alias("marks"), F.max("n").alias("most")).where("marks > 1")
     size = parts.agg(F.sum(F.octet_length("part"))).first()[0] or 0
-    compared = marks.join(alone.select("anchor"), "anchor").select("anchor", "mark", "n", "one.*")
-    compared = compared.join(parts, ["anchor", "mark", "row", "first"]).select("anchor", "mark", "n", "part")
-    bundled = compared.withColumn("bundle", F.pmod(F.xxhash64("anchor"), F.lit(1 + size // BUNDLE)))
+    crowded = F.col("marks") * 2 * length > CROWD
+
+    def surroundings(anchors: DataFrame) -> DataFrame:
+        chosen = marks.join(anchors.select("anchor"), "anchor").select("anchor", "mark", "n", "one.*")
+        return chosen.join(parts, ["anchor", "mark", "row", "first"]).select("anchor", "mark", "n", "part")
+
+    bundled = surroundings(alone.where(~crowded)).withColumn("bundle", F.pmod(F.xxhash64("anchor"), F.lit(1 + size // BUNDLE)))
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         runs = repeated_in_parts(list(frame["part"]), frame["n"].to_numpy(), length)
@@ -189,8 +247,15 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
 
     runs_type = "array<struct<a:long,b:long>>"
     found = bundled.groupBy("bundle").applyInPandas(compare, f"anchor long, mark binary, runs {runs_type}")
-    equal = marks.join(alone.select("anchor"), "anchor", "left_anti").where("n > 1").select("anchor", "mark", F.lit(None).cast(runs_type).alias("runs"))
-    found = stored(found.where(F.size("runs") > 0).unionByName(equal), "repeated")
+    # Surroundings that occur twice repeat wholly.
+    equal = marks.join(alone.where(~crowded).select("anchor"), "anchor", "left_anti").where("n > 1").select(
+        "anchor", "mark", F.lit(None).cast(runs_type).alias("runs"))
+    found = found.where(F.size("runs") > 0).unionByName(equal)
+    crowds = stored(alone.where(crowded), "crowded-anchors")
+    if not crowds.isEmpty():
+        strings = counted_strings(stored(surroundings(crowds), "crowded-parts"), length)
+        found = found.unionByName(strings.join(equal.select("anchor", "mark"), ["anchor", "mark"], "left_anti"))
+    found = stored(found, "repeated")
     own = parts.select("anchor", "mark", "row", "first", (F.octet_length("part") - length + 1).cast("long").alias("starts"))
     runs = own.join(found, ["anchor", "mark"]).select("row", "first", F.explode(F.coalesce(
         "runs", F.array(F.struct(F.lit(0).cast("long").alias("a"), F.col("starts").alias("b"))))).alias("r"))

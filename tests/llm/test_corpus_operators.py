@@ -79,7 +79,9 @@ def test_near_duplicates_match_brute_force(docs, texts, monkeypatch, block):
     assert Counter(map(tuple, jaccard_join.near_duplicate_components(docs, 5, 80).collect())) == want
 
 
-def test_repeated_strings_match_brute_force(spark):
+@pytest.mark.parametrize("crowd", [1_000_000, 0])
+def test_repeated_strings_match_brute_force(spark, monkeypatch, crowd):
+    monkeypatch.setattr(suffix_dedup, "CROWD", crowd, raising=False)
     length, pick = 80, random.Random(3)
     shared = "".join(pick.choice("abcé") for _ in range(150))
     rows = [(k, "".join(pick.choice("abcd") for _ in range(90)) + shared[k:] + str(k)) for k in range(4)]
@@ -97,6 +99,23 @@ def test_repeated_strings_match_brute_force(spark):
     assert Counter(map(tuple, got)) == Counter(want)
 
 
+def test_no_transform_holds_all_surroundings_of_a_common_passage(spark, monkeypatch):
+    pick = random.Random(6)
+    passage, *own = ("".join(pick.choice("abcd") for _ in range(100)) for _ in range(121))
+    whole = suffix_dedup.repeated_in_parts
+
+    def bounded(parts, counts, length):
+        assert sum(map(len, parts)) <= 4_000
+        return whole(parts, counts, length)
+
+    monkeypatch.setattr(suffix_dedup, "repeated_in_parts", bounded)
+    monkeypatch.setattr(suffix_dedup, "BUNDLE", 2_000)
+    monkeypatch.setattr(suffix_dedup, "CROWD", 1_000, raising=False)
+    rows = [(k, f"{a}{k:03}<{passage}>{k:03}{b}") for k, (a, b) in enumerate(zip(own[::2], own[1::2]))]
+    got = suffix_dedup.without_repeated_strings(spark.createDataFrame(rows, KIND), 80).collect()
+    assert len(got) == 60 and all(102 <= r.n_removed <= 106 and r.n_spans == 1 for r in got)
+
+
 def test_repeats_are_cut_from_the_right_text_where_ids_are_missing_or_shared(spark):
     pick = random.Random(4)
     shared, *own = ("".join(pick.choice("abcd") for _ in range(200)) for _ in range(7))
