@@ -30,7 +30,7 @@ MAIN = {"article", "main"}
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "aside", "chars", "tags", "link_chars", "link_tags", "density", "sum")
+    __slots__ = ("tag", "parent", "parts", "aside", "main", "chars", "tags", "link_chars", "link_tags", "density", "sum")
 
     def __init__(self, tag: str, parent: Node | None, aside: bool = False):
         self.tag, self.parent, self.aside = tag, parent, aside
@@ -91,69 +91,67 @@ class Tree(HTMLParser):
         return False
 
 
-def _drop_asides(node: Node) -> bool:
-    """Remove marked parts below ``node``, except those around the article; whether one is below."""
-    found = node.tag in MAIN
-    kept = []
-    for part in node.parts:
-        if isinstance(part, Node):
-            if part.tag in NEVER:
-                continue
-            main = _drop_asides(part)
-            if part.aside and not main:
-                continue
-            found |= main
-        kept.append(part)
-    node.parts = kept
-    return found
-
-
-def _measure(node: Node) -> None:
-    node.chars = node.link_chars = node.link_tags = 0
-    node.tags = 1
-    for part in node.parts:
-        if isinstance(part, str):
-            node.chars += len("".join(part.split()))
-        else:
-            _measure(part)
-            node.chars += part.chars
-            node.tags += part.tags
-            node.link_chars += part.link_chars
-            node.link_tags += part.link_tags
-    if node.tag == "a":
-        node.link_chars, node.link_tags = node.chars, node.link_tags + 1
-
-
-def _weigh(node: Node, links: float) -> None:
+def _inner_first(root: Node) -> list[Node]:
+    """All elements from ``root`` down, each after those inside it; pages may nest deeper than Python can recurse."""
+    found, waiting = [], [root]
+    while waiting:
+        node = waiting.pop()
+        found.append(node)
+        waiting.extend(part for part in node.parts if isinstance(part, Node))
+    return found[::-1]
+
+
+def _drop_asides(root: Node) -> None:
+    """Remove marked parts below ``root``, except those around the article."""
+    for node in _inner_first(root):
+        node.parts = [p for p in node.parts if isinstance(p, str) or p.tag not in NEVER and (p.main or not p.aside)]
+        node.main = node.tag in MAIN or any(isinstance(p, Node) and p.main for p in node.parts)
+
+
+def _measure(root: Node) -> None:
+    for node in _inner_first(root):
+        node.chars = node.link_chars = node.link_tags = 0
+        node.tags = 1
+        for part in node.parts:
+            if isinstance(part, str):
+                node.chars += len("".join(part.split()))
+            else:
+                node.chars += part.chars
+                node.tags += part.tags
+                node.link_chars += part.link_chars
+                node.link_tags += part.link_tags
+        if node.tag == "a":
+            node.link_chars, node.link_tags = node.chars, node.link_tags + 1
+
+
+def _weigh(root: Node, links: float) -> None:
     """Composite text density: characters per tag, the lower the more of them are in links."""
-    node.density = node.chars / node.tags
-    if links and node.chars:
-        plain = max(1, node.chars - node.link_chars)
-        base = math.log(math.log(node.chars / plain * node.link_chars + links * node.chars + math.e))
-        ratio = node.chars / max(1, node.link_chars) * node.tags / max(1, node.link_tags)
-        node.density *= math.log(max(1.0, ratio)) / max(base, 1e-3)
-    node.sum = 0.0
-    for part in node.parts:
-        if isinstance(part, Node):
-            _weigh(part, links)
-            node.sum += part.density
-        else:
-            node.sum += len(part.strip()) / node.tags
-
-
-def _blocks(node: Node, out: list[list[str]]) -> None:
-    edge = node.tag in BLOCKS
-    if edge:
-        out.append([])
-    for part in node.parts:
+    for node in _inner_first(root):
+        node.density = node.chars / node.tags
+        if links and node.chars:
+            plain = max(1, node.chars - node.link_chars)
+            base = math.log(math.log(node.chars / plain * node.link_chars + links * node.chars + math.e))
+            ratio = node.chars / max(1, node.link_chars) * node.tags / max(1, node.link_tags)
+            node.density *= math.log(max(1.0, ratio)) / max(base, 1e-3)
+        node.sum = 0.0
+        for part in node.parts:
+            node.sum += part.density if isinstance(part, Node) else len(part.strip()) / node.tags
+
+
+def _blocks(root: Node, out: list[list[str]]) -> None:
+    waiting: list[tuple[Node | str, bool]] = [(root, False)]
+    while waiting:
+        part, done = waiting.pop()
         if isinstance(part, str):
             out[-1].append(part)
-        else:
-            _blocks(part, out)
-    if edge:
-        out.append([])
-    elif node.tag == "br":
-        out[-1].append(" ")
+            continue
+        if part.tag in BLOCKS:
+            out.append([])
+        elif done and part.tag == "br":
+            out[-1].append(" ")
+        if not done:
+            waiting.append((part, True))
+            waiting.extend((p, False) for p in reversed(part.parts))
 
 
 def main_text(html: str | None) -> str:

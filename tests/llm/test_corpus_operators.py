@@ -201,6 +201,10 @@ def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+def test_main_text_of_a_page_with_thousands_of_unclosed_tags():
+    assert html_text.main_text("<div>" + "<b>word " * 5000 + "</div>") == " ".join(["word"] * 5000)
+
+
 def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
     pick = random.Random(5)
     rows = []
