@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridform.llm import decontamination, exact_dedup, html_text, jaccard_join, line_dedup, lm_score, packing, sharding, suffix_dedup, toxicity
+from gridform.llm import decontamination, exact_dedup, html_text, jaccard_join, line_dedup, lm_score, packing, sharding, simhash, suffix_dedup, toxicity
 from gridform.sources.tables import table_path
 
 SHARD_BYTES = 64 * 1024 * 1024
@@ -70,6 +70,11 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return jaccard_join.near_duplicate_components(table(spark, root, "documents"), 3, 90)
 
 
+def similar_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most two bits."""
+    return simhash.similar_fingerprints(table(spark, root, "documents"))
+
+
 def contaminated(hits: Column) -> Column:
     """A document is contaminated when at least a twentieth of its words stem from a benchmark."""
     return (hits["n_hit"] > 0) & (20 * hits["n_hit"] >= hits["n_words"])
