@@ -24,12 +24,18 @@ def ms_to_seconds(col: str | Column) -> Column:
     return c.cast("double") / F.lit(1000.0)
 
 
+def trimmed(col: str | Column) -> Column:
+    """Text without white space around it."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.regexp_replace(c.cast("string"), r"^\s+|\s+$", "")
+
+
 def lenient_number(col: str | Column) -> Column:
     """Read a text as a number: surrounding white space is ignored, a finite decimal
     number gives its value, anything else (``''``, ``'R'``, ``'DNF'``, ``'NaN'``,
     ``'NC'``) gives null."""
     c = F.col(col) if isinstance(col, str) else col
-    text = F.regexp_replace(c.cast("string"), r"^\s+|\s+$", "")
+    text = trimmed(c)
     value = text.try_cast("double")
     ok = text.rlike(NUMBER_PATTERN) & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
     return F.when(ok, value)

@@ -29,13 +29,13 @@ def current_laps(laps: DataFrame) -> DataFrame:
     ``received_at``, ties broken by the larger ``lap_id``.  Rows without a
     driver are dropped.
 
-    Planned as a ``row_number() = 1`` filter, which Spark executes as a window
-    group limit: each map task keeps only its best row per key before the
-    shuffle, so repeated deliveries of one lap collapse map-side however many
-    copies there are.  The result does not depend on input order.
+    Laps are dealt out once, by race and driver.  Everything that follows per lap, stint or
+    driver's race keeps that partitioning, so the feed is shuffled only here.  The
+    result does not depend on input order.
     """
     return (
         laps.where(F.col("driver_id").isNotNull())
+        .repartition("race_id", "driver_id")
         .withColumn("_delivery", F.row_number().over(_latest_delivery_first()))
         .where(F.col("_delivery") == 1)
         .drop("_delivery")

@@ -1,6 +1,6 @@
 """Per race and driver features from clean laps.
 
-All lap-level work shares one shuffle: clean laps are hash-partitioned on
+All lap-level work shares one shuffle: current laps are hash-partitioned on
 (race_id, driver_id), which satisfies both the stint windows on
 (race_id, driver_id, stint) and the per-driver aggregate, so the stint
 statistics and the lap statistics come out of a single aggregate with no
@@ -41,8 +41,7 @@ def stint_laps(clean: DataFrame) -> DataFrame:
     ordered = stint.orderBy("lap_number")
     t = F.col("lap_time_s")
     return (
-        clean.repartition(*DRIVER_RACE_KEY)
-        .withColumn("stint_lap", F.row_number().over(ordered))
+        clean.withColumn("stint_lap", F.row_number().over(ordered))
         .withColumn("n_laps", F.count(F.lit(1)).over(stint))
         .withColumn("stint_mean_s", F.avg(t).over(stint))
         .withColumn("head_s", F.avg(F.when(F.col("stint_lap") <= STINT_END_LAPS, t)).over(stint))

@@ -36,12 +36,43 @@ def training_rows(prediction_set: DataFrame, label: str = LABEL,
     return train
 
 
-def fit_medians(train: DataFrame, features: list[str]) -> dict[str, float]:
+@dataclass
+class _Search:
+    """The range of values that holds the one at ``place`` (from 0) among a feature's sorted values."""
+
+    feature: str
+    place: int
+    low: float
+    high: float
+
+
+def fit_medians(train: DataFrame, features: list[str], parts: int = 1000) -> dict[str, float]:
     """Exact median of each feature's non-null training values (the mean of the
     two middle values for an even count).  Features null in every training row
-    are left out.  One aggregate row, read back to the driver."""
-    row = train.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in features]).first()
-    return {c: row[c] for c in features if row[c] is not None}
+    are left out.
+
+    The middle values are found by counting: each pass cuts the range that holds one into ``parts`` and goes on with the part it
+    lies in, until all values there are equal.  No task or driver ever holds more than the counts."""
+    values = train.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in features]))).where(F.col("value").isNotNull())
+    ranges = values.groupBy("feature").agg(F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")).collect()
+    searches = [_Search(r.feature, place, r.low, r.high) for r in ranges for place in ((r.n - 1) // 2, r.n // 2)]
+    while any(s.low < s.high for s in searches):
+        open_ones = [(k, s.feature, s.low, s.high) for k, s in enumerate(searches) if s.low < s.high]
+        asked = F.broadcast(train.sparkSession.createDataFrame(open_ones, "search int, feature string, low double, high double"))
+        share = (F.col("value") - F.col("low")) / (F.col("high") - F.col("low"))
+        found = values.join(asked, "feature").where(F.col("value").between(F.col("low"), F.col("high")))
+        counts = found.groupBy("search", F.floor(share * (parts - 1)).alias("part")).agg(
+            F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")).collect()
+        for k, *_ in open_ones:
+            search = searches[k]
+            for part in sorted((c for c in counts if c.search == k), key=lambda c: c.part):
+                if search.place < part.n:
+                    search.low, search.high = part.low, part.high
+                    break
+                search.place -= part.n
+    middle = {c: [s.low for s in searches if s.feature == c] for c in features}
+    return {c: sum(found) / 2 for c, found in middle.items() if found}
 
 
 def impute(df: DataFrame, medians: dict[str, float], keep: list[str]) -> DataFrame:

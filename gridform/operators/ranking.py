@@ -60,8 +60,7 @@ def report_lines(ranking: DataFrame) -> DataFrame:
     p = F.col("predicted_position")
     score = _score_text()
     driver, name, team = na_text("driver"), na_text("full_name"), na_text("team")
-    medal = F.coalesce(*[F.when(p == k, F.lit(m)) for k, m in MEDALS.items()], F.lit(""))
-    podium = F.concat(medal, F.lit(" P"), p.cast("string"), F.lit(": "), driver, F.lit(" | "), name,
+    podium = F.concat(_medal(), F.lit(" P"), p.cast("string"), F.lit(": "), driver, F.lit(" | "), name,
                       F.lit(" | "), team, F.lit(" | Score: "), score)
     qpos = F.when(F.col("qualifying_position").isNull(), F.lit("NA")).otherwise(
         F.format_string("%2d", F.col("qualifying_position").cast("int")))
@@ -69,10 +68,32 @@ def report_lines(ranking: DataFrame) -> DataFrame:
     top10 = F.concat(lead, F.lit(" | Q Pos: "), F.format_string("%2s", qpos), F.lit(" | Score: "), score)
     full = F.concat(lead, F.lit(" | Score: "), score)
 
-    def entry(section: str, line, keep):
-        return F.when(keep, F.struct(F.lit(section).alias("section"), line.alias("line")))
+    return _in_sections(ranking, podium, top10, full).select("race_id", "section", "position", "line")
 
-    lines = F.filter(F.array(entry("podium", podium, p <= 3), entry("top10", top10, p <= 10),
-                             entry("full", full, F.lit(True))), lambda x: x.isNotNull())
-    return ranking.select("race_id", p.alias("position"), F.explode(lines).alias("_l")).select(
-        "race_id", "_l.section", "position", "_l.line")
+
+def _in_sections(ranking: DataFrame, podium: Column, top10: Column, full: Column) -> DataFrame:
+    """Each entrant once per section that lists them, with the ``line`` of that section."""
+    p = F.col("predicted_position")
+    sections = [("podium", podium, p <= 3), ("top10", top10, p <= 10), ("full", full, F.lit(True))]
+    lines = F.array(*[F.when(listed, F.struct(F.lit(name).alias("section"), line.alias("line"))) for name, line, listed in sections])
+    return ranking.withColumn("position", p).select(
+        *ranking.columns, "position", F.inline(F.filter(lines, lambda x: x.isNotNull())))
+
+
+def _medal() -> Column:
+    p = F.col("predicted_position")
+    return F.coalesce(*[F.when(p == k, F.lit(m)) for k, m in MEDALS.items()], F.lit(""))
+
+
+def pace_report_lines(ranking: DataFrame) -> DataFrame:
+    """Report lines of a model ranking, in the same sections, with the predicted pace in seconds to 3 decimals.
+
+    A null text shows as NA in the line and stays null in its column."""
+    p = F.col("predicted_position")
+    pace = F.coalesce(F.format_string("%.3f", F.col("predicted_pace_s")), F.lit("NA"))
+    driver, name, team = na_text("driver"), na_text("full_name"), na_text("team")
+    podium = F.concat(_medal(), F.format_string(" P%d: %s - %s (%s)", p, driver, name, team))
+    top10 = F.concat_ws(" | ", p.cast("string"), driver, name, team, pace)
+    full = F.format_string("%2d. %-3s | %-24s | %-18s | %ss", p, driver, name, team, pace)
+    return _in_sections(ranking, podium, top10, full).select(
+        "race_id", "section", "position", "driver", "full_name", "team", "predicted_pace_s", "line")

@@ -45,8 +45,10 @@ def attribute_ranges(circuits: DataFrame) -> dict[str, tuple[float | None, float
 
 
 def _normalised(col: Column, lo: float | None, hi: float | None) -> Column:
-    if lo is None or hi is None or hi == lo:
-        # A constant (or empty) attribute carries no information: 0.5 for all.
+    if lo is None:
+        return F.lit(None).cast("double")
+    if hi == lo:
+        # A constant attribute carries no information: 0.5 for all.
         return F.lit(0.5)
     return (col - F.lit(lo)) / F.lit(hi - lo)
 
@@ -62,7 +64,7 @@ def circuit_norms(circuits: DataFrame) -> DataFrame:
 def track_normalisation(calendar: DataFrame, circuits: DataFrame) -> DataFrame:
     """One row per race with its track's normalised attributes.  Nulls are not
     filled: an unknown circuit or a null attribute gives null, except that a
-    constant attribute gives 0.5 everywhere."""
+    constant attribute gives 0.5 everywhere.  An attribute that no circuit has is null."""
     ranges = attribute_ranges(circuits)
     dims = bounded_broadcast(circuits.select("circuit_id", *NORMALISED_ATTRIBUTES),
                              MAX_BROADCAST_TRACKS)

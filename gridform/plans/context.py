@@ -15,23 +15,31 @@ from gridform.operators.cleaning import (
 )
 from gridform.operators.entrants import target_entrants
 from gridform.operators.features import attach_results, driver_race_stats
-from gridform.operators.history import completed_history, targets
+from gridform.operators.history import SEASON, completed_history, targets
 from gridform.operators.tracks import attach_downforce
 from gridform.session import materialize
 from gridform.sources.tables import Tables
 
 
 class Context:
-    """Lazily built frames shared by the jobs: nothing runs until an action."""
+    """Lazily built frames shared by the jobs: nothing runs until an action.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``target_seasons`` only laps from seasons with a scheduled race are read, which is all that a prediction of
+    those races needs."""
+
+    def __init__(self, spark: SparkSession, root: str, target_seasons: bool = False):
         self.spark = spark
         self.root = root
+        self.target_seasons = target_seasons
         self.tables = Tables(spark, root)
 
     @cached_property
     def current(self) -> DataFrame:
-        return current_laps(self.tables.laps)
+        laps = self.tables.laps
+        if self.target_seasons:
+            seasons = self.targets.select(*SEASON).distinct()
+            laps = laps.join(self.tables.calendar.join(seasons, SEASON).select("race_id"), "race_id", "left_semi")
+        return current_laps(laps)
 
     @cached_property
     def lenient(self) -> DataFrame:

@@ -15,7 +15,7 @@ from gridform.operators.entrants import MODEL_FEATURES
 from gridform.operators.entrants import prediction_set_model as build_set
 from gridform.operators.history import backtest_targets
 from gridform.operators.metrics import spearman
-from gridform.operators.ranking import number_within, pace_order
+from gridform.operators.ranking import number_within, pace_order, pace_report_lines
 from gridform.plans.context import Context, with_bigint_race
 from gridform.plans.ingest import clustered_write
 from gridform.session import materialize, run_dir
@@ -31,13 +31,13 @@ def _prediction_set(ctx: Context, target_races: DataFrame | None = None) -> Data
 
 def prediction_set_model(spark: SparkSession, root: str) -> DataFrame:
     """Each scheduled race's timed entrants with the thirteen model features."""
-    return _prediction_set(Context(spark, root)).select(*SET_COLUMNS)
+    return _prediction_set(Context(spark, root, target_seasons=True)).select(*SET_COLUMNS)
 
 
 def training_set(spark: SparkSession, root: str) -> DataFrame:
     """Entrants with a known label (past mean lap), pooled over all targets;
     fewer than five is an error."""
-    train = pace.training_rows(_prediction_set(Context(spark, root)))
+    train = pace.training_rows(_prediction_set(Context(spark, root, target_seasons=True)))
     return train.select("race_id", "driver_id", "label", "qualifying_time_s", "team_form_s",
                         "downforce_score", "season_total_laps")
 
@@ -45,7 +45,7 @@ def training_set(spark: SparkSession, root: str) -> DataFrame:
 def median_imputation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every entrant with null features replaced by training medians; the
     medians are saved."""
-    pset = _prediction_set(Context(spark, root))
+    pset = _prediction_set(Context(spark, root, target_seasons=True))
     medians = pace.fit_medians(pace.training_rows(pset), MODEL_FEATURES)
     path = os.path.join(run_dir(spark, "median_imputation", out), "medians")
     pace.medians_frame(spark, medians).coalesce(1).write.mode("errorifexists").parquet(path)
@@ -76,7 +76,7 @@ def run_model_pipeline(ctx: Context, settings: ModelSettings = ModelSettings(),
 def pace_model_fit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """In-sample fit of the pace model on its training rows (the model is saved).
     The label is a feature, so this fit is not forecast accuracy."""
-    ctx = Context(spark, root)
+    ctx = Context(spark, root, target_seasons=True)
     pset = _prediction_set(ctx)
     train = pace.training_rows(pset)
     fitted = pace.fit_pace_model(train)
@@ -87,7 +87,7 @@ def pace_model_fit(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 def pace_prediction(spark: SparkSession, root: str) -> DataFrame:
     """Predicted race pace of every entrant, newcomers included, and the order it gives."""
-    run = run_model_pipeline(Context(spark, root))
+    run = run_model_pipeline(Context(spark, root, target_seasons=True))
     return run.ranking.select("race_id", "driver_id", "qualifying_time_s", "predicted_pace_s",
                               "predicted_position")
 
@@ -95,7 +95,7 @@ def pace_prediction(spark: SparkSession, root: str) -> DataFrame:
 def model_ranking_all_targets(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Rank every scheduled race's entrants by predicted race pace; saves the
     model and medians and writes the ranking partitioned by race_id."""
-    run = run_model_pipeline(Context(spark, root))
+    run = run_model_pipeline(Context(spark, root, target_seasons=True))
     base = run_dir(spark, "model_ranking", out)
     run.model.save(base)
     cols = ["race_id", "driver_id", "driver", "team", "qualifying_time_s", "predicted_pace_s",
@@ -105,10 +105,23 @@ def model_ranking_all_targets(spark: SparkSession, root: str, out: str | None =
     return with_bigint_race(spark.read.parquet(path)).select(*cols)
 
 
+def model_ranking_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Podium, top ten and full order of each scheduled race by predicted pace, as report lines written partitioned by race_id.
+
+    Names are those of the qualifying table."""
+    ctx = Context(spark, root, target_seasons=True)
+    names = ctx.entrants.select("race_id", "driver_id", "full_name")
+    ranking = run_model_pipeline(ctx).ranking.join(names, ["race_id", "driver_id"], "left")
+    path = os.path.join(run_dir(spark, "model_ranking_report", out), "report")
+    lines = pace_report_lines(ranking)
+    clustered_write(lines, path, ["race_id"])
+    return with_bigint_race(spark.read.parquet(path)).select(*lines.columns)
+
+
 def model_ranking_no_label_feature(spark: SparkSession, root: str) -> DataFrame:
     """The model ranking with the label (past mean lap) removed from the features."""
     features = [f for f in MODEL_FEATURES if f != pace.LABEL]
-    run = run_model_pipeline(Context(spark, root), features=features)
+    run = run_model_pipeline(Context(spark, root, target_seasons=True), features=features)
     return run.ranking.select("race_id", "driver_id", "predicted_pace_s", "predicted_position")
 
 

@@ -48,18 +48,18 @@ def rank_scored(scored: DataFrame) -> DataFrame:
 def prediction_set_score(spark: SparkSession, root: str) -> DataFrame:
     """Each scheduled race's timed entrants with backfilled identity, driver
     form, team strength and normalised track attributes."""
-    return _prediction_set(Context(spark, root)).select(*SET_COLUMNS)
+    return _prediction_set(Context(spark, root, target_seasons=True)).select(*SET_COLUMNS)
 
 
 def minmax_scale_inputs(spark: SparkSession, root: str) -> DataFrame:
     """Reversed per-field min-max scaling of the fifteen score inputs."""
-    pset = _prediction_set(Context(spark, root))
+    pset = _prediction_set(Context(spark, root, target_seasons=True))
     scaled = scoring.reversed_minmax(pset, scoring.SCALED_INPUTS)
     return scaled.select("race_id", "driver_id", *[f"r_{c}" for c in scoring.SCALED_INPUTS])
 
 
 def _components(spark: SparkSession, root: str, *columns: str) -> DataFrame:
-    return _scored(Context(spark, root)).select("race_id", "driver_id", *columns)
+    return _scored(Context(spark, root, target_seasons=True)).select("race_id", "driver_id", *columns)
 
 
 def qualifying_score(spark: SparkSession, root: str) -> DataFrame:
@@ -110,7 +110,7 @@ def final_hybrid_score(spark: SparkSession, root: str) -> DataFrame:
 
 def field_thresholds(spark: SparkSession, root: str) -> DataFrame:
     """Per scheduled race: exact median and 0.65 quantile of team and driver scores."""
-    scaled = scoring.reversed_minmax(_prediction_set(Context(spark, root)), scoring.SCALED_INPUTS)
+    scaled = scoring.reversed_minmax(_prediction_set(Context(spark, root, target_seasons=True)), scoring.SCALED_INPUTS)
     return scoring.field_thresholds(scoring.component_scores(scaled))
 
 
@@ -121,12 +121,12 @@ def guardrail_penalty(spark: SparkSession, root: str) -> DataFrame:
 
 def score_order_positions(spark: SparkSession, root: str) -> DataFrame:
     """Predicted position of each scheduled race's entrants by adjusted score."""
-    return rank_scored(_scored(Context(spark, root))).select(*RANKING_COLUMNS)
+    return rank_scored(_scored(Context(spark, root, target_seasons=True))).select(*RANKING_COLUMNS)
 
 
 def podium_prediction(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """The top ``k`` predicted finishers of each scheduled race."""
-    ranked = rank_scored(_scored(Context(spark, root)))
+    ranked = rank_scored(_scored(Context(spark, root, target_seasons=True)))
     return ranked.where(F.col("predicted_position") <= k).select(
         "race_id", "predicted_position", "driver_id", "driver", "full_name", "team",
         "adjusted_race_score")
@@ -135,7 +135,7 @@ def podium_prediction(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
 def score_ranking_reliability_forward(spark: SparkSession, root: str) -> DataFrame:
     """The score ranking with reliability scoring more completed laps higher."""
     settings = ScoreSettings(reliability_forward=True)
-    ranked = rank_scored(_scored(Context(spark, root), settings))
+    ranked = rank_scored(_scored(Context(spark, root, target_seasons=True), settings))
     return ranked.select("race_id", "driver_id", "reliability_score", "adjusted_race_score",
                          "predicted_position")
 
@@ -143,7 +143,7 @@ def score_ranking_reliability_forward(spark: SparkSession, root: str) -> DataFra
 def ranking_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Podium, top ten and full-order report lines of each scheduled race,
     written partitioned by race_id."""
-    ranked = rank_scored(_scored(Context(spark, root)))
+    ranked = rank_scored(_scored(Context(spark, root, target_seasons=True)))
     path = os.path.join(run_dir(spark, "ranking_report", out), "report")
     clustered_write(report_lines(ranked), path, ["race_id"])
     return with_bigint_race(spark.read.parquet(path)).select("race_id", "section", "position", "line")

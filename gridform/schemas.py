@@ -91,6 +91,32 @@ DRIVER_ROSTER = T.StructType([
     T.StructField("changed_at", T.TimestampType()),
 ])
 
+PIT_VISITS = T.StructType([
+    T.StructField("visit_id", T.LongType()),
+    T.StructField("race_id", T.LongType()),
+    T.StructField("driver_id", T.LongType()),
+    T.StructField("pit_in_at", T.TimestampType()),
+    T.StructField("pit_out_at", T.TimestampType()),
+    T.StructField("stationary_ms", T.LongType()),
+])
+
+TRACK_STATUS = T.StructType([
+    T.StructField("status_id", T.LongType()),
+    T.StructField("race_id", T.LongType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("changed_at", T.TimestampType()),
+])
+
+SPRINT_CLASSIFICATION = T.StructType([
+    T.StructField("race_id", T.LongType()),
+    T.StructField("driver_id", T.LongType()),
+    T.StructField("driver", T.StringType()),
+    T.StructField("team", T.StringType()),
+    T.StructField("position", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("points", T.DoubleType()),
+])
+
 SCHEMAS = {
     "circuits": CIRCUITS,
     "race_calendar": RACE_CALENDAR,
@@ -98,6 +124,9 @@ SCHEMAS = {
     "race_classification": RACE_CLASSIFICATION,
     "qualifying_results": QUALIFYING_RESULTS,
     "driver_roster": DRIVER_ROSTER,
+    "pit_visits": PIT_VISITS,
+    "track_status": TRACK_STATUS,
+    "sprint_classification": SPRINT_CLASSIFICATION,
 }
 
 # Columns without which a table cannot be used; every other column of a schema
@@ -110,6 +139,9 @@ REQUIRED = {
                             "team", "position"],
     "qualifying_results": ["race_id", "driver_id", "driver", "position", "team", "full_name"],
     "driver_roster": ["change_id", "driver_id", "op", "changed_at"],
+    "pit_visits": ["race_id", "driver_id", "pit_in_at", "pit_out_at"],
+    "track_status": ["status_id", "race_id", "status", "changed_at"],
+    "sprint_classification": ["race_id", "driver_id", "points"],
 }
 
 # The lap columns a feature build reads besides the required ones.

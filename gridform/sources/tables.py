@@ -109,7 +109,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
 
 
 class Tables:
-    """The six timing tables under one root, each read with its schema."""
+    """The timing tables under one root, each read with its schema."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -142,6 +142,18 @@ class Tables:
     def roster(self) -> DataFrame:
         return self.read("driver_roster")
 
+    @cached_property
+    def pit_visits(self) -> DataFrame:
+        return self.read("pit_visits")
+
+    @cached_property
+    def track_status(self) -> DataFrame:
+        return self.read("track_status")
+
+    @cached_property
+    def sprints(self) -> DataFrame:
+        return self.read("sprint_classification")
+
     @cached_property
     def absent_lap_columns(self) -> list[str]:
         return absent_columns(self.spark, table_path(self.root, "lap_timings"),

@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["circuits", "race_calendar", "lap_timings", "race_classification", "qualifying_results",
-          "driver_roster"]
+          "driver_roster", "pit_visits", "track_status", "sprint_classification"]
 
 
 def duckdb_result(root: str, sql: str) -> pd.DataFrame:

@@ -81,5 +81,12 @@ KEYS = {
     "team_standings": ["championship", "season", "team"],
     "qualifying_gap_to_fastest": ["race_id", "driver_id"],
     "lap_positions": ["race_id", "lap_number", "driver_id"],
+    "lap_context_build": ["race_id", "driver_id", "lap_number"],
+    "championship_progress": ["race_id", "driver_id"],
+    "circuit_record_form": ["race_id", "driver_id"],
+    "roster_history": ["driver_id", "valid_from"],
+    "target_readiness": ["race_id"],
+    "timing_data_audit": ["race_id", "rule"],
+    "pit_stop_performance": ["championship", "season", "team"],
     "live_lap_positions": ["race_id", "lap_number", "driver_id"],
 }

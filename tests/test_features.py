@@ -92,6 +92,6 @@ def test_one_shuffle_of_clean_laps(spark):
         plan = driver_race_stats(clean)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    # One exchange reduces deliveries to current laps, one feeds the stint
-    # windows and the per-driver aggregate together.
-    assert plan.count("Exchange hashpartitioning") == 2
+    # The exchange that reduces deliveries to current laps also feeds the stint
+    # windows and the per-driver aggregate.
+    assert plan.count("Exchange hashpartitioning") == 1

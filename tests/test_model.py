@@ -24,6 +24,13 @@ def test_medians_fitted_on_training_rows_only(spark):
     assert [r.a for r in impute(rows, {"a": 3.0}, []).collect()] == [100.0, 3.0]
 
 
+@pytest.mark.parametrize("parts", [2, 1000])
+def test_medians_equal_sorted_values(spark, parts):
+    columns = {"odd": [3.0, -1.0, 7.5, 1e12, 0.1], "even": [4.0, 4.0, -2.0, 9.0, None], "tied": [5.0, 5.0, 5.0, 1.0, 9.0], "none": [None] * 5}
+    train = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{c} double" for c in columns))
+    assert fit_medians(train, list(columns), parts) == {"odd": 3.0, "even": 4.0, "tied": 5.0}
+
+
 def test_boosted_trees_fit_beats_the_mean_and_repeats(spark):
     rows = [(i, 80.0 + (i % 7) * 1.5, float(i % 3), 80.0 + (i % 7) * 1.5) for i in range(60)]
     df = spark.createDataFrame(rows, "driver_id bigint, x double, y double, season_avg_lap_s double")

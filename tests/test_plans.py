@@ -6,6 +6,7 @@ import os
 import pytest
 
 from gridform.plans import laps, score
+from gridform.plans.context import Context
 
 
 def plan_of(df):
@@ -27,3 +28,9 @@ def test_lap_scan_is_pruned_and_filtered(spark, root):
 def test_score_ranking_runs_in_the_jvm(spark, root):
     plan = plan_of(score.score_order_positions(spark, root))
     assert "PythonEval" not in plan and "ArrowEval" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_only_seasons_with_a_target_are_read(spark, root):
+    everything, needed = Context(spark, root), Context(spark, root, target_seasons=True)
+    everything.targets = needed.targets = everything.targets.limit(0)
+    assert needed.current.isEmpty() and not everything.current.isEmpty()

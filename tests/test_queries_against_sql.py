@@ -5,12 +5,12 @@ import os
 
 import pytest
 
-from gridform.plans import comparisons, form, ingest, laps, model, score
+from gridform.plans import comparisons, conditions, form, ingest, laps, model, score, season
 from gridform.sql import oracle_queries
 from gridform.sql.compare import differences, duckdb_result
 from tests.keys import KEYS
 
-MODULES = [laps, ingest, form, score, model, comparisons]
+MODULES = [laps, ingest, form, score, model, comparisons, conditions, season]
 SQL = oracle_queries()
 
 

@@ -3,7 +3,7 @@ import pytest
 from gridform.config import ScoreSettings
 from gridform.operators.ranking import number_within, report_lines, score_order, top_k
 from gridform.operators.scoring import SCALED_INPUTS, guardrails, reversed_minmax, score_entrants
-from gridform.operators.tracks import attach_track_norms, circuit_norms
+from gridform.operators.tracks import attach_track_norms, circuit_norms, track_normalisation
 from gridform.schemas import CIRCUITS
 
 # Three made-up tracks with the attribute values of the scoring examples.
@@ -98,3 +98,11 @@ def test_report_lines(spark):
                                    "| Score: 0.0312")
     assert lines[("full", 2)] == " 2. ABC | NA                       | A very long team name indeed | Score: NA"
     assert lines[("top10", 2)].endswith("| Q Pos: NA | Score: NA")
+
+
+def test_an_attribute_that_no_circuit_has_stays_null(spark):
+    calendar = spark.createDataFrame([(1, 1), (2, 9)], "race_id long, circuit_id int")
+    circuits = spark.createDataFrame([(1, 5.0, 2.0, 1.0, None), (2, 7.0, 2.0, None, None)],
+                                     "circuit_id int, energy_pct double, full_throttle_pct double, throttle_recovery_ratio double, recovery_index double")
+    rows = {r.race_id: tuple(r)[1:] for r in track_normalisation(calendar, circuits).collect()}
+    assert rows == {1: (0.0, 0.5, 0.5, None), 2: (None, 0.5, 0.5, None)}
