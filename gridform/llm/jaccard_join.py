@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridform.llm.components import connected
-from gridform.llm.tables import equip_workers, index_counts, stored, text_chunks, without_ids
+from gridform.llm.tables import index_counts, stored, text_chunks, without_ids
 from gridform.llm.words import shingles_of, words_of
+from gridform.session import equip_workers
 from gridform.sources.tables import bounded_broadcast
 
 #: Tokens that more sets than this share are compared in blocks, not pair by pair.

@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridform.llm.tables import equip_workers, index_counts, stored, text_chunks
+from gridform.llm.tables import index_counts, stored, text_chunks
 from gridform.llm.words import Words, words_of
+from gridform.session import equip_workers
 
 ENDINGS = 256
 FREQUENT = 767

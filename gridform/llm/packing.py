@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridform.llm.tables import equip_workers, stored, text_chunks
+from gridform.llm.tables import stored, text_chunks
 from gridform.llm.words import mixed, words_of
+from gridform.session import equip_workers
 
 PIECE_TYPE = "doc_id {id}, piece int, start long, length long, ids array<int>"
 #: Token ids that one record batch holds, give or take a piece.

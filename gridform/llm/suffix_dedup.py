@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridform.llm.tables import equip_workers, stored, text_chunks, text_or_empty
+from gridform.llm.tables import stored, text_chunks, text_or_empty
 from gridform.llm.words import _powers, mixed
+from gridform.session import equip_workers
 from gridform.sources.tables import bounded_broadcast
 
 ANCHOR = 64
