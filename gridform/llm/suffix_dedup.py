@@ -9,6 +9,8 @@ too many surroundings for a bundle, hashes of the strings themselves are counted
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -22,8 +24,8 @@ from gridform.session import equip_workers
 from gridform.sources.tables import bounded_broadcast
 
 ANCHOR = 64
-#: Bytes that one transform covers.
-BUNDLE = 4_000_000
+#: Bytes that one transform covers, on average; below two million, ranks and places fit one 64-bit number.
+BUNDLE = 1_500_000
 #: Bytes of one anchor's surroundings from which on their strings are counted by hash instead.
 CROWD = 1_000_000
 #: Neighbouring strings that are first counted together, by the bytes that all of them hold.
@@ -64,6 +66,16 @@ def anchors_of(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, n
     return hashes[at].view(np.int64), first, np.append(first[1:], starts) - 1
 
 
+def _sorted(keys: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """``keys`` (0 to ``most``) in order, and the place of each before; equal keys keep their order."""
+    bits = len(keys).bit_length()
+    if most.bit_length() + bits > 63:
+        order = np.argsort(keys, kind="stable")
+        return keys[order], order
+    both = np.sort(keys << bits | np.arange(len(keys)))  # many times as fast as sorting places by keys
+    return both >> bits, both & ((1 << bits) - 1)
+
+
 def repeated_starts(text: np.ndarray, length: int) -> np.ndarray:
     """Marks every start in ``text`` (numbers below 511; 0 ends each part) whose next ``length`` symbols occur elsewhere, too.
 
@@ -71,22 +83,21 @@ def repeated_starts(text: np.ndarray, length: int) -> np.ndarray:
     extended to the left, breadth first: in round k all borders between neighbours that share exactly k
     symbols come up. After ``length`` rounds the neighbours without a border share at least that many."""
     n = len(text)
-    padded = np.concatenate([text, np.zeros(7, text.dtype)]).astype(np.int64)
-    key = np.zeros(n, np.int64)
-    for k in range(7):
+    covered = 4
+    padded = np.concatenate([text, np.zeros(covered, text.dtype)]).astype(np.int64)
+    key, most = np.zeros(n, np.int64), 512 ** covered
+    for k in range(covered):
         key = key * 512 + padded[k:n + k]
-    covered = 7
     while True:
-        order = np.argsort(key, kind="stable")
-        sorted_key = key[order]
+        sorted_key, order = _sorted(key, most)
         rank = np.empty(n, np.int64)
         rank[order] = np.cumsum(np.concatenate([[1], sorted_key[1:] != sorted_key[:-1]]))
         if covered >= length:
             break
-        key = rank * (n + 1) + np.concatenate([rank[covered:], np.zeros(min(covered, n), np.int64)])
+        key, most = rank * (n + 1) + np.concatenate([rank[covered:], np.zeros(min(covered, n), np.int64)]), (n + 1) ** 2
         covered *= 2
     before = text[order - 1].astype(np.int64)  # the transform
-    by_symbol = np.argsort(before, kind="stable")
+    _, by_symbol = _sorted(before, 512)
     moved = np.empty(n, np.int64)
     moved[by_symbol] = np.arange(n)
 
@@ -100,8 +111,8 @@ def repeated_starts(text: np.ndarray, length: int) -> np.ndarray:
         which = np.repeat(np.arange(len(low)), sizes)
         at = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes) + low[which]
         group = which * 512 + before[at]
-        turn = np.argsort(group, kind="stable")
-        group, at = group[turn], at[turn]
+        group, turn = _sorted(group, 512 * len(low))
+        at = at[turn]
         edge = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]]))
         next_low, next_high = moved[at[edge[:-1]]], moved[at[edge[1:] - 1]] + 1
         # Both borders of a new interval count: either may be the one not seen before.
@@ -119,14 +130,40 @@ def _runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def repeated_in_parts(parts: list[bytes], counts: np.ndarray, length: int) -> list[list[tuple[int, int]]]:
+def anchor_places(parts: list[bytes], anchors: np.ndarray, length: int) -> list[int]:
+    """Where each part holds the anchor of its strings."""
+    sizes = np.array([len(p) for p in parts])
+    firsts = np.cumsum(sizes) - sizes
+    hashes = _piece_hashes(np.frombuffer(b"".join(parts), np.uint8)).view(np.int64)
+    hits = np.flatnonzero(hashes == np.repeat(anchors, sizes)[:len(hashes)])
+    return (hits[np.searchsorted(hits, firsts + sizes - length)] - firsts).tolist()
+
+
+def may_repeat(parts: list[bytes], anchors: np.ndarray, length: int, cuts: int = 8) -> np.ndarray:
+    """Marks all parts that hold a string of another part with the same anchor, and few others.
+
+    Such strings agree in all bytes around the anchor. Wherever the anchor lies in them, one of ``cuts`` shorter pieces
+    around it, which overlap, lies inside as well, so some piece must occur twice."""
+    around = length - ANCHOR
+    edges = [around * k // cuts for k in range(cuts + 1)]
+    pieces = []
+    for part, anchor, at in zip(parts, anchors.tolist(), anchor_places(parts, anchors, length)):
+        bounds = [(at - before, at + length - after) for before, after in zip(edges, edges[1:])]
+        pieces.append([(anchor, k, part[a:b]) for k, (a, b) in enumerate(bounds) if a >= 0 and b <= len(part)])
+    seen = Counter(chain.from_iterable(pieces))
+    return np.array([any(seen[p] > 1 for p in own) for own in pieces], bool)
+
+
+def repeated_in_parts(parts: list[bytes], counts: np.ndarray, length: int, anchors: np.ndarray) -> list[list[tuple[int, int]]]:
     """Per part, runs (first, end) of the starts whose ``length`` bytes occur elsewhere; a part with a count over 1 wholly."""
-    text = np.concatenate([np.append(np.frombuffer(p, np.uint8).astype(np.int16) + 1, np.int16(0)) for p in parts])
-    found, at, out = repeated_starts(text, length), 0, []
-    for part, count in zip(parts, counts):
+    chosen = may_repeat(parts, anchors, length)
+    text = np.concatenate([np.zeros(1, np.int16), *[
+        np.append(np.frombuffer(p, np.uint8).astype(np.int16) + 1, np.int16(0)) for p, may in zip(parts, chosen) if may]])
+    found, at, out = repeated_starts(text, length), 1, []
+    for part, count, may in zip(parts, counts, chosen):
         starts = len(part) - length + 1
-        out.append([(0, starts)] if count > 1 else [(int(a), int(b)) for a, b in zip(*_runs(found[at:at + starts]))])
-        at += len(part) + 1
+        out.append([(0, starts)] if count > 1 else [(int(a), int(b)) for a, b in zip(*_runs(found[at:at + starts]))] if may else [])
+        at += (len(part) + 1) * bool(may)
     return out
 
 
@@ -208,7 +245,7 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
 
     places = once.select("row", F.explode(F.arrays_zip("anchors", "firsts", "lasts")).alias("p"))
     places = places.select("row", F.col("p.anchors").alias("anchor"), F.col("p.firsts").alias("first"), F.col("p.lasts").alias("last"))
-    places = places.repartition("anchor")
+    # An anchor of very many places is one row per task here, and Spark splits its rows in the join after.
     lowest, highest = F.min(F.struct("row", "first", "last")), F.max(F.struct("row", "first", "last"))
     twice = places.groupBy("anchor").agg(lowest.alias("low"), highest.alias("high")).where("low <> high").select("anchor")
     twice = stored(places.join(twice, "anchor", "left_semi"), "repeated-anchors")
@@ -243,7 +280,7 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     bundled = surroundings(alone.where(~crowded)).withColumn("bundle", F.pmod(F.xxhash64("anchor"), F.lit(1 + size // BUNDLE)))
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
-        runs = repeated_in_parts(list(frame["part"]), frame["n"].to_numpy(), length)
+        runs = repeated_in_parts(list(frame["part"]), frame["n"].to_numpy(), length, frame["anchor"].to_numpy())
         return pd.DataFrame({"anchor": frame["anchor"], "mark": frame["mark"], "runs": [[{"a": a, "b": b} for a, b in r] for r in runs]})
 
     runs_type = "array<struct<a:long,b:long>>"
