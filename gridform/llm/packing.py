@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from functools import lru_cache, reduce
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 import pandas as pd
@@ -14,19 +15,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridform.llm.tables import stored, text_chunks
-from gridform.llm.words import mixed, words_of
+from gridform.llm.words import Words, words_of
 from gridform.session import equip_workers
 
 PIECE_TYPE = "doc_id {id}, piece int, start long, length long, ids array<int>"
 #: Token ids that one record batch holds, give or take a piece.
 BATCH_IDS = 1_000_000
-#: Words end at blanks and line ends, and case counts.
+#: Words end at blanks and line ends.
 _BREAKS = np.isin(np.arange(256), [32, 10])
-_EXACT = mixed(np.arange(1, 257, dtype=np.uint64))
+#: Runs of ASCII letters (1) and signs (3), and single digits (2), never join in a token; a word with any other byte (0),
+#: an apostrophe or a bracket that may open a special token stays whole.
+_KINDS = np.array([0 if b < 33 or b > 126 or b in b"'<" else 1 if chr(b).isalpha() else 2 if chr(b).isdigit() else 3 for b in range(256)], np.uint8)
+
+_ODD = re.compile(r"[^!-~]|['<]")
+
+
+def split_words(data: np.ndarray, words: Words) -> Words:
+    """``words`` cut where the kind of character changes, as far as that is safe; their hashes are left out."""
+    kinds = _KINDS[data]
+    odd = np.concatenate([[0], np.cumsum(kinds == 0)])
+    plain = odd[words.ends] == odd[words.starts]
+    inside = np.zeros(len(data) + 1, np.int8)
+    inside[words.starts[plain]] += 1
+    inside[words.ends[plain]] -= 1
+    cut = np.zeros(len(data), bool)
+    cut[1:] = (kinds[1:] != kinds[:-1]) | (kinds[1:] == 2)
+    cut &= np.cumsum(inside[:-1], dtype=np.int8) > 0
+    cut[words.starts] = True
+    starts = np.flatnonzero(cut)
+    first = np.searchsorted(starts, words.starts)
+    ends = np.append(starts[1:], len(data))
+    ends[np.append(first[1:], len(starts)) - 1] = words.ends
+    return Words(words.hashes[:0], starts, ends, np.append(first, len(starts))[words.bounds])
 
 
 class WordEncoder:
-    """Token ids of texts under a tokenizer that never joins characters across blanks and line ends.
+    """Token ids of texts under a tokenizer that lower-cases and never joins characters across blanks, line ends and
+    kinds of characters.
 
     Texts repeat their words, so ids are kept per word, at most ``kept`` words of them: in arrays sorted by the
     words' 64-bit hashes, which take some 25 bytes a word."""
@@ -45,20 +70,23 @@ class WordEncoder:
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         """Add ids of new words, given in the order of their hashes."""
-        ids, sizes = [], []
-        for some in batched(words, 1000):
-            found = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(found.ids, "<u4"))
-            sizes.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(some)))
-        sizes = np.concatenate(sizes).astype(np.uint32)
+        merges, plain = self.tokenizer.model, [not _ODD.search(word) for word in words]
+        # Plain pieces are tokens' own units, so the merges alone give their ids, some three times as fast.
+        ids = [[token.id for token in merges.tokenize(word.lower())] if alone else [] for word, alone in zip(words, plain)]
+        for some in batched([k for k, alone in enumerate(plain) if not alone], 1000):
+            found = self.tokenizer.encode([words[k] for k in some], is_pretokenized=True, add_special_tokens=False)
+            for k, token in zip(found.word_ids, found.ids):
+                ids[some[k]].append(token)
+        sizes = np.fromiter(map(len, ids), np.uint32, len(ids))
+        new = np.fromiter(chain.from_iterable(ids), "<u4")
         firsts = (len(self.flat) + np.cumsum(sizes, dtype=np.int64) - sizes).astype(np.uint32)
-        self.flat = np.concatenate([self.flat, *ids])
+        self.flat = np.concatenate([self.flat, new])
         at = np.searchsorted(self.hashes, hashes)
         self.hashes, self.firsts, self.sizes = (
             np.insert(old, at, new) for old, new in ((self.hashes, hashes), (self.firsts, firsts), (self.sizes, sizes)))
 
     def _ids(self, data: np.ndarray, bounds: np.ndarray) -> list[bytes]:
-        words = words_of(data, bounds, _BREAKS, _EXACT)
+        words = words_of(data, bounds, _BREAKS, cut=split_words)
         hashes, example, which = np.unique(words.hashes, return_index=True, return_inverse=True)
         new = self._unknown(hashes)
         if len(self.hashes) + new.sum() > self.kept:
@@ -215,14 +243,13 @@ def pack(pieces: DataFrame, capacity: int, per_partition: int = 50_000, max_roun
             break
         unfilled = (F.col("room") > 0) & (F.col("gap") > 0)
         pool = latest.where(unfilled)
-        parts = min(max(1, parts // 2), max(1, math.ceil(pool.count() / per_partition)))
+        parts = max(1, math.ceil(pool.count() / per_partition))
         again = packed(pool, parts, turn)
         saved = sequences(pool) - sequences(again)
-        if saved > 0:
-            settled.append(latest.where(~unfilled))
-            latest, total = again, total - saved
-        elif parts == 1:
+        if saved <= 0:
             break
+        settled.append(latest.where(~unfilled))
+        latest, total = again, total - saved
     return reduce(DataFrame.unionByName, settled, latest).drop("room", "gap")
 
 

@@ -6,6 +6,7 @@ run of texts are found and hashed by array operations on its bytes, without a Py
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -46,24 +47,28 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return of(_BASE), of(_INVERSE)
 
 
-def words_of(data: np.ndarray, bounds: np.ndarray, space: np.ndarray = _SPACE, values: np.ndarray = _VALUES) -> Words:
+def words_of(data: np.ndarray, bounds: np.ndarray, space: np.ndarray = _SPACE, values: np.ndarray = _VALUES,
+             cut: Callable[[np.ndarray, Words], Words] | None = None) -> Words:
     """The words of texts that lie one after another in ``data``, cut at ``bounds``.
 
-    ``space`` marks the bytes between words, ``values`` gives each byte's number for the hashes."""
+    ``space`` marks the bytes between words, ``values`` gives each byte's number for the hashes. ``cut`` may cut
+    words further before they are hashed."""
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(none.astype(np.uint64), none, none, np.zeros(len(bounds), np.int64))
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = ~space[data]
-    cut = np.zeros(len(data) + 1, bool)
-    cut[bounds] = True
-    starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
-    ends = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
+    border = np.zeros(len(data) + 1, bool)
+    border[bounds] = True
+    starts = np.flatnonzero(inside[1:] & (~inside[:-1] | border))
+    ends = np.flatnonzero(inside[:-1] & (~inside[1:] | border))
+    words = Words(starts.astype(np.uint64), starts, ends, np.searchsorted(starts, bounds))
+    starts, ends, bounds = (cut(data, words) if cut and len(starts) else words)[1:]
     up, down = _powers(1 << max(19, len(data).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(values[data] * up[:len(data)], out=sums[1:])
     hashes = mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
-    return Words(hashes, starts, ends, np.searchsorted(starts, bounds))
+    return Words(hashes, starts, ends, bounds)
 
 
 def shingles_of(hashes: np.ndarray, size: int) -> np.ndarray:
