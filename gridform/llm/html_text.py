@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -18,22 +19,25 @@ form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary
 NEVER = set("""aside audio button canvas dialog footer form frameset head iframe input menu nav noscript object option script select
 style svg template textarea title video""".split())
 #: Words in a class or id that mark parts which are not the article.
-MARKS = set("""ad ads adv advert advertisement adverts banner breadcrumb breadcrumbs byline-share comment comments consent cookie cookies
-disqus footer masthead menu modal nav navbar navigation newsletter notice notices notification overlay pager pagination popup promo
-promotion recommended related replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+MARKS = set("""ad ads adv advert advertisement adverts banner breadcrumb breadcrumbs byline-share consent cookie cookies footer masthead menu modal nav navbar navigation newsletter notice notices notification overlay pager pagination popup promo
+promotion recommended related share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+#: Words that mark what readers wrote; such parts go even if they hold article elements.
+READERS = set("comment comments commentlist disqus replies reply respond".split())
 ROLES = set("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
 #: An opening tag ends these open elements.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
           "option": {"option"}}
 HOLDS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table"}, "th": {"table"}, "option": {"select"}}
 MAIN = {"article", "main"}
+#: A part with this many links that make up more than this share of its characters is a list of links.
+LINKS, LINK_SHARE = 3, 0.6
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "aside", "main", "chars", "tags", "link_chars", "link_tags", "density", "sum")
+    __slots__ = ("tag", "parent", "parts", "aside", "readers", "main", "chars", "tags", "link_chars", "link_tags", "density", "sum")
 
-    def __init__(self, tag: str, parent: Node | None, aside: bool = False):
-        self.tag, self.parent, self.aside = tag, parent, aside
+    def __init__(self, tag: str, parent: Node | None, aside: bool = False, readers: bool = False):
+        self.tag, self.parent, self.aside, self.readers = tag, parent, aside, readers
         self.parts: list[Node | str] = []
 
 
@@ -43,6 +47,7 @@ class Tree(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("body", None)
+        self.open = Counter()  # tags of the elements from ``at`` up
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body"):
@@ -51,10 +56,12 @@ class Tree(HTMLParser):
             self._end({"p"}, {"article", "div", "section", "td", "li", "blockquote", "button"})
         if tag in CLOSES:
             self._end(CLOSES[tag], HOLDS[tag])
-        node = Node(tag, self.at, self._aside(tag, attributes))
+        names = {word for name, value in attributes if name in ("class", "id") for word in re.split(r"[^a-z]+", (value or "").lower())}
+        node = Node(tag, self.at, self._aside(tag, attributes, names), not READERS.isdisjoint(names))
         self.at.parts.append(node)
         if tag not in VOID:
             self.at = node
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attributes)
@@ -67,28 +74,23 @@ class Tree(HTMLParser):
 
     def _end(self, tags: set[str], within: set[str]) -> None:
         """Close the innermost open element of ``tags``, unless one of ``within`` is open inside it."""
+        if not any(self.open[tag] for tag in tags):
+            return
         node = self.at
-        while node.parent is not None and node.tag not in within | tags:
+        while node.tag not in within | tags:
             node = node.parent
-        if node.parent is not None and node.tag in tags:
-            self.at = node.parent
+        if node.tag in tags:
+            while self.at is not node.parent:
+                self.open[self.at.tag] -= 1
+                self.at = self.at.parent
 
-    def _aside(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
-        if tag in NEVER:
+    def _aside(self, tag: str, attributes: list[tuple[str, str | None]], names: set[str]) -> bool:
+        if tag in NEVER or tag != "main" and not MARKS.isdisjoint(names):
             return True
-        if tag in MAIN:
-            return False
         for name, value in attributes:
-            if name in ("class", "id") and not MARKS.isdisjoint(re.split(r"[^a-z]+", (value or "").lower())):
-                return True
             if name == "hidden" or name == "role" and value in ROLES or name == "aria-hidden" and value == "true":
                 return True
-        if tag == "header":
-            node = self.at
-            while node.parent is not None and node.tag not in MAIN:
-                node = node.parent
-            return node.parent is None
-        return False
+        return tag == "header" and not any(self.open[tag] for tag in MAIN)
 
 
 def _inner_first(root: Node) -> list[Node]:
@@ -104,8 +106,8 @@ def _inner_first(root: Node) -> list[Node]:
 def _drop_asides(root: Node) -> None:
     """Remove marked parts below ``root``, except those around the article."""
     for node in _inner_first(root):
-        node.parts = [p for p in node.parts if isinstance(p, str) or p.tag not in NEVER and (p.main or not p.aside)]
-        node.main = node.tag in MAIN or any(isinstance(p, Node) and p.main for p in node.parts)
+        node.parts = [p for p in node.parts if isinstance(p, str) or p.tag not in NEVER and not p.readers and (p.main or not p.aside)]
+        node.main = node.tag in MAIN and not node.aside or any(isinstance(p, Node) and p.main for p in node.parts)
 
 
 def _measure(root: Node) -> None:
@@ -138,6 +140,10 @@ def _weigh(root: Node, links: float) -> None:
             node.sum += part.density if isinstance(part, Node) else len(part.strip()) / node.tags
 
 
+def _is_link_list(node: Node) -> bool:
+    return node.tag in BLOCKS and node.link_tags >= LINKS and node.link_chars > LINK_SHARE * node.chars
+
+
 def _blocks(root: Node, out: list[list[str]]) -> None:
     waiting: list[tuple[Node | str, bool]] = [(root, False)]
     while waiting:
@@ -157,9 +163,10 @@ def _blocks(root: Node, out: list[list[str]]) -> None:
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block.
 
-    Parts that their tag, role or name marks as no article go first. Of the rest, the element with
-    the largest sum of child densities is the core, or the article element around it. Elements beside the
-    path from the body to it stay if they are at least as dense as the thinnest element on that path."""
+    Parts that their tag, role or name marks as no article go first, among them all comments of readers. Of the rest, the element with
+    the largest sum of child densities is the core. Elements beside the path from the body to it stay if they are at least as dense as the
+    thinnest element on that path. Where an ``article`` or ``main`` element holds the core, it takes the body's place: headings and short
+    paragraphs inside it stay, and what lies outside must be as dense as the whole of it. Lists of links that are too thin go everywhere."""
     tree = Tree()
     tree.feed(html or "")
     tree.close()
@@ -178,14 +185,14 @@ def main_text(html: str | None) -> str:
     path = [core]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
-    article = next((node for node in path if node.tag in MAIN), None)
-    if article is None:
-        threshold = min(node.density for node in path)
-        for inner, node in zip(path, path[1:]):
-            node.parts = [p for p in node.parts if p is inner or isinstance(p, str) or p.density >= threshold]
-        article = body
+    article = next((k for k, node in enumerate(path) if node.tag in MAIN), None)
+    threshold = min(node.density for node in path) if article is None else path[article].density
+    for inner, node in list(zip(path, path[1:]))[article or 0:]:
+        node.parts = [p for p in node.parts if p is inner or (article is None if isinstance(p, str) else p.density >= threshold)]
+    for node in _inner_first(body):
+        node.parts = [p for p in node.parts if isinstance(p, str) or p.density >= threshold or not _is_link_list(p)]
     out: list[list[str]] = [[]]
-    _blocks(article, out)
+    _blocks(body, out)
     return "\n".join(filter(None, (" ".join("".join(block).split()) for block in out)))
 
 

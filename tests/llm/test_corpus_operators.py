@@ -1,6 +1,7 @@
 """Corpus operators against brute-force versions and on odd rows; all texts are made up for the tests."""
 
 import random
+import time
 from collections import Counter
 from hashlib import sha256
 
@@ -104,9 +105,9 @@ def test_no_transform_holds_all_surroundings_of_a_common_passage(spark, monkeypa
     passage, *own = ("".join(pick.choice("abcd") for _ in range(100)) for _ in range(121))
     whole = suffix_dedup.repeated_in_parts
 
-    def bounded(parts, counts, length):
+    def bounded(parts, *more):
         assert sum(map(len, parts)) <= 4_000
-        return whole(parts, counts, length)
+        return whole(parts, *more)
 
     monkeypatch.setattr(suffix_dedup, "repeated_in_parts", bounded)
     monkeypatch.setattr(suffix_dedup, "BUNDLE", 2_000)
@@ -166,7 +167,7 @@ def test_packed_sequences_hold_the_token_ids(docs, texts, monkeypatch):
 
 def test_words_are_encoded_as_in_the_whole_text():
     encoder = packing.WordEncoder(queries.tokenizer_file(), kept=20)
-    for text in ("Don't STOP, l'été: ÉTÉ!? 3.14\t<|endoftext|> İstanbul ½ a b", "", "  x \n y's", "ΟΔΟΣ ΟΔΟΣ. éa"):
+    for text in ("a1b22,,;;x--y it's 'Tis a.b.C 99% $5<b>q x_y`z~ @@", "a<|startoftext|>b \x7f\x00a b\rc", "Don't STOP, l'été: ÉTÉ!? 3.14\t<|endoftext|> İstanbul ½ a b", "", "  x \n y's", "ΟΔΟΣ ΟΔΟΣ. éa"):
         whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(next(encoder.ids(pa.array([text]))), "<u4").tolist() == whole
 
@@ -205,6 +206,31 @@ def test_main_text_of_a_page_with_thousands_of_unclosed_tags():
     assert html_text.main_text("<div>" + "<b>word " * 5000 + "</div>") == " ".join(["word"] * 5000)
 
 
+ARTICLE = "<h1>Title</h1><p>" + "A long paragraph of the article. " * 9 + "</p><p>Short.</p><p>" + "Another one of its paragraphs. " * 9 + "</p>"
+LINK_LIST = "<ul>" + "".join(f"<li><a href=/{k}>Other page {k}</a></li>" for k in range(9)) + "</ul>"
+COMMENT = "<p>" + "What a reader wrote, longer than the article. " * 20 + "</p>"
+
+
+@pytest.mark.parametrize("html", [
+    f"<article>{ARTICLE}</article>" + f"<article class=comment>{COMMENT}</article>" * 4,
+    f"<article>{ARTICLE}</article><section id=comments>" + f"<article>{COMMENT}</article>" * 4 + "</section>",
+    f"<article>{ARTICLE}{LINK_LIST}</article>",
+    f"<main>{LINK_LIST}<div>{ARTICLE}</div>{LINK_LIST}</main>",
+    f"<div>{ARTICLE}</div>{LINK_LIST}",
+    f"<div class='sidebar right'><article>{ARTICLE}</article></div>{LINK_LIST}",
+])
+def test_comments_and_unmarked_link_lists_are_no_article(html):
+    found = html_text.main_text(html)
+    assert found.startswith("Title\nA long paragraph") and found.endswith("its paragraphs.") and "\nShort.\n" in found
+    assert "reader" not in found and "Other page" not in found
+
+
+def test_thousands_of_stray_end_tags_are_cheap():
+    began = time.monotonic()
+    assert html_text.main_text("<b>x " * 20_000 + "</i>" * 20_000) == " ".join("x" * 20_000)
+    assert time.monotonic() - began < 20
+
+
 def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
     pick = random.Random(5)
     rows = []
