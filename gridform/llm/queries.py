@@ -34,7 +34,7 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
-    """Shards of at most 64 MB of text for all documents."""
+    """All documents, each with its shard of at most 64 MB of text."""
     return sharding.shard_by_size(table(spark, root, "documents"), SHARD_BYTES)
 
 

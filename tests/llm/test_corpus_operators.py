@@ -1,5 +1,6 @@
 """Corpus operators against brute-force versions and on odd rows; all texts are made up for the tests."""
 
+import os
 import random
 import time
 from collections import Counter
@@ -136,6 +137,16 @@ def test_shards_hold_every_row_and_their_limit(docs, texts):
     assert all(size[r.shard] == r.shard_bytes and (r.shard_bytes <= 2_000 or count[r.shard] == 1) for r in rows)
 
 
+def test_written_shards_hold_every_text_once(spark, scratch):
+    texts = [(5, f"text {k} " * 20) for k in range(30)] + [(None, "none"), (6, None)]
+    sharded = sharding.shard_by_size(spark.createDataFrame(texts, KIND), 1_000)
+    sharding.write_shards(sharded, f"{scratch}/shards")
+    folders = os.listdir(f"{scratch}/shards")
+    found = [[r.text for r in spark.read.parquet(f"{scratch}/shards/{f}").collect()] for f in folders if f.startswith("shard=")]
+    assert len(found) > 5 and all(sum(len(t or "") for t in shard) <= 1_000 for shard in found)
+    assert Counter(t for shard in found for t in shard) == Counter(t for _, t in texts)
+
+
 def test_hot_id_is_spread_over_shards(spark):
     rows = spark.createDataFrame([(5, "x" * 100)] * 200, KIND)
     assert sharding.shard_by_size(rows, 1_000).agg(F.max("shard_bytes")).first()[0] <= 1_000
