@@ -77,7 +77,7 @@ def scan_text(text: str, automaton: ahocorasick.Automaton) -> dict:
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, column: str, window: int = 13, text_column: str = "text",
-                   item_column: str = "item_id", max_benchmark_chars: int = 50_000_000) -> DataFrame:
+                   item_column: str = "item_id", max_benchmark_chars: int = 4_000_000) -> DataFrame:
     """Add ``column``: the words of each document inside any run of ``window`` words of a benchmark text.
 
     The struct holds ``n_words``, ``n_hit``, ``spans`` (characters of the original text) and ``items``, the
