@@ -260,10 +260,30 @@ def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
 
 
 def test_symbol_table_is_normalised():
-    table = lm_score.train_table(np.random.default_rng(0).integers(0, 50, (30, 30)).astype(float), width=4, steps=20)
+    table, _ = lm_score.train_symbols(np.random.default_rng(0).integers(0, 50, (30, 30)).astype(float), width=4, steps=20)
     assert np.allclose((10**table).sum(1), 1)
 
 
+def test_word_vectors_learn_where_words_are_likelier():
+    random = np.random.default_rng(3)
+    contexts = np.column_stack([random.choice([-1.0, 1.0], 200), np.ones(200)]).astype(np.float32)
+    usual = np.full((200, 2), 50, np.float32)
+    seen = usual * np.where(contexts[:, :1] > 0, [1.5, 1.0], [0.5, 1.0]).astype(np.float32)
+    vectors = lm_score.train_words(seen, usual, contexts)
+    assert np.allclose(np.exp(contexts @ vectors.T), seen / usual, atol=0.05)
+    # All words of an ending, those without a vector included, have probabilities that sum to one.
+    totals = lm_score.ending_totals(contexts, vectors, np.array([0.3, 0.2]), np.array([7, 7]))
+    assert np.allclose(totals[:, 7], 0.5 + np.exp(contexts @ vectors.T) @ [0.3, 0.2])
+    assert np.allclose(np.delete(totals, 7, 1), 1)
+
+
+def test_held_words_are_the_most_frequent_without_splitting_ties(spark):
+    counts = spark.createDataFrame([(i, n, 0) for i, n in enumerate([9, 9, 5, 3, 3, 3, 1])], "word long, n long, ending int")
+    assert [len(lm_score.held_words(counts, most)) for most in (1, 2, 4, 6, 7, 100)] == [0, 2, 3, 6, 7, 7]
+    assert lm_score.held_words(counts, 4)["word"].tolist() == [0, 1, 2]
+    assert lm_score.held_words(counts.limit(0), 4).empty
+
+
 def test_toxic_texts_are_told_from_others_on_held_out_rows(spark):
     rows = [(i, " ".join(words(i, 80) + (["blockhead", "dunce"] if i % 4 == 0 else []))) for i in range(600)]
     docs = spark.createDataFrame([*rows, *ODD[:4]], KIND)
