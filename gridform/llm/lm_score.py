@@ -26,6 +26,8 @@ from gridform.session import equip_workers
 ENDINGS = 256
 FREQUENT = 767
 SYMBOLS = 1 + FREQUENT + ENDINGS  # symbol 0: the end of a text
+#: Bytes of text that a task works on at a time; some 100 times as much memory is needed.
+CHUNK = 1_000_000
 #: Words whose counts and vectors every worker holds, at most (some 30 MB); counts of the others are joined.
 HELD_WORDS = 200_000
 #: A word seen less often has no vector: its contexts say too little.
@@ -76,7 +78,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
     def count(batches):
         for batch in batches:
             found = []
-            for _, data, bounds in text_chunks(batch.column(0), 2_000_000):
+            for _, data, bounds in text_chunks(batch.column(0), CHUNK):
                 words = words_of(data, bounds)
                 hashes, first, n = np.unique(words.hashes, return_index=True, return_counts=True)
                 found.append((hashes, n, endings_of(data, words)[first]))
@@ -186,7 +188,7 @@ def word_vectors(training: DataFrame, vocabulary: Broadcast, contexts: np.ndarra
 
     def after_contexts(batches):
         for batch in batches:
-            for _, data, bounds in text_chunks(batch.column(0)):
+            for _, data, bounds in text_chunks(batch.column(0), CHUNK):
                 words = words_of(data, bounds)
                 symbols, places = symbols_of(data, words, vocabulary.value)
                 at, known = _find(words, vocabulary.value)
@@ -246,7 +248,7 @@ def language_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     words_held = spark.broadcast(vocabulary)
 
     def pairs(column: pa.Array):
-        for _, data, bounds in text_chunks(column, 2_000_000):
+        for _, data, bounds in text_chunks(column, CHUNK):
             symbols, _ = symbols_of(data, words_of(data, bounds), words_held.value)
             yield np.concatenate([[0], symbols[:-1]]) * SYMBOLS + symbols
 
@@ -266,7 +268,7 @@ def language_scores(docs: DataFrame, held_out: Column) -> DataFrame:
         vocabulary = words_held.value
         table, log_size, contexts, vectors, log_total = model.value
         for batch in batches:
-            for row, data, bounds in text_chunks(batch.column("text"), 2_000_000):
+            for row, data, bounds in text_chunks(batch.column("text"), CHUNK):
                 words = words_of(data, bounds)
                 symbols, places = symbols_of(data, words, vocabulary)
                 at, known = _find(words, vocabulary)
