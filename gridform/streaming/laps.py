@@ -28,6 +28,8 @@ from gridform.schemas import LAP_TIMINGS
 UPSERT_COLUMNS = ["race_id", "driver_id", "lap_number", "lap_id", "stint", "lap_time_ms",
                   "sector1_ms", "sector2_ms", "sector3_ms", "lap_start", "received_at"]
 BOARD_COLUMNS = ["race_id", "driver_id", "laps_done", "last_lap_start", "running_position"]
+# A batch has fixed costs and touches races of many championships, so a backlog of any size is worked off in about so many.
+BACKLOG_BATCHES = 8
 # Most races of one batch that are named in the scan's partition filter.
 MAX_NAMED_RACES = 10_000
 POSITION_COLUMNS = ["race_id", "lap_number", "driver_id", "crossed_at", "position", "gap_to_leader_s"]
@@ -35,9 +37,13 @@ WINDOW_COLUMNS = ["race_id", "driver_id", "window_start", "window_end", "laps",
                   "best_lap_s"]
 
 
-def read_feed(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_feed(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landing folder as a stream with the explicit lap schema, oldest
-    files first."""
+    files first.  Unless told otherwise, a batch takes one file, and more where more than
+    ``BACKLOG_BATCHES`` lie in the folder at the start."""
+    if max_files_per_trigger is None:
+        files = len(spark.read.schema(LAP_TIMINGS).parquet(landing).inputFiles())
+        max_files_per_trigger = max(1, -(-files // BACKLOG_BATCHES))
     return (spark.readStream.schema(LAP_TIMINGS)
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(landing))
@@ -131,7 +137,7 @@ def read_upserted(spark: SparkSession, target: str) -> DataFrame:
 
 
 def lap_upsert(spark: SparkSession, landing: str, target: str, checkpoint: str,
-               max_files_per_trigger: int = 1, stop_after_batches: int | None = None) -> DataFrame:
+               max_files_per_trigger: int | None = None, stop_after_batches: int | None = None) -> DataFrame:
     """Stream the landing folder into the current-lap table and return it.
 
     With ``stop_after_batches`` the query is stopped after that many batches

@@ -141,3 +141,13 @@ def test_time_limit_stops_the_query_and_raises(spark, scratch):
     with pytest.raises(TimeoutError):
         streaming.run_until(query, timeout_s=0)
     assert not query.isActive
+
+
+def test_backlog_of_many_files_takes_few_batches(spark, scratch):
+    rows = [r for race in range(1, 5) for r in lap_rows(race, 7, [[90, 91, 92, 93, 94]])] + feed_rows()[-5:]
+    landing, target = os.path.join(scratch, "landing"), os.path.join(scratch, "laps")
+    land(spark, rows, landing, 25)
+    out = streaming.lap_upsert(spark, landing, target, os.path.join(scratch, "ckpt"))
+    assert sorted(out.select(KEY).collect()) == expected(spark, rows)
+    versions = [f for f in os.listdir(target) if f.startswith("version=")]
+    assert 1 < len(versions) <= streaming.BACKLOG_BATCHES
