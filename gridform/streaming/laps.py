@@ -2,7 +2,9 @@
 
 The feed arrives as Parquet files in a landing folder.  Every job reads it
 with the fixed lap schema through Structured Streaming and adds each
-micro-batch to its stored table as a version of its own, partitioned by race.
+micro-batch to its stored table as a version of its own.  Current laps are also
+partitioned by groups of races: a batch of one live race reads a small part of the
+table, and a backlog of many thousand races does not leave a file for each.
 
 Stored rows are never replaced, so a job that stops at any point loses
 nothing.  Readers merge the versions: the current row of a lap is the delivery
@@ -17,21 +19,24 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridform.operators.cleaning import current_laps
 from gridform.operators.comparisons import lap_positions
 from gridform.schemas import LAP_TIMINGS
+from gridform.sources.tables import bounded_broadcast
 
 UPSERT_COLUMNS = ["race_id", "driver_id", "lap_number", "lap_id", "stint", "lap_time_ms",
                   "sector1_ms", "sector2_ms", "sector3_ms", "lap_start", "received_at"]
 BOARD_COLUMNS = ["race_id", "driver_id", "laps_done", "last_lap_start", "running_position"]
 # A batch has fixed costs and touches races of many championships, so a backlog of any size is worked off in about so many.
 BACKLOG_BATCHES = 8
-# Most races of one batch that are named in the scan's partition filter.
-MAX_NAMED_RACES = 10_000
+# Folders for the races of a version.
+RACE_GROUPS = 32
+# Races that are sent to every task; more are joined through a shuffle.
+MOST_SENT_RACES = 1_000_000
 POSITION_COLUMNS = ["race_id", "lap_number", "driver_id", "crossed_at", "position", "gap_to_leader_s"]
 WINDOW_COLUMNS = ["race_id", "driver_id", "window_start", "window_end", "laps", "mean_lap_s",
                   "best_lap_s"]
@@ -54,15 +59,18 @@ def _version(batch_id: int) -> str:
     return f"v{batch_id:012d}-{time.time_ns():020d}"
 
 
-def _append(rows: DataFrame, target: str, version: str) -> None:
-    (rows.withColumn("version", F.lit(version)).hint("rebalance", "race_id")
-     .write.mode("append").partitionBy("version", "race_id").parquet(target))
+def _append(rows: DataFrame, target: str, version: str, *folders: str) -> None:
+    """Add ``rows`` as a version, partitioned by the columns ``folders`` as well."""
+    (rows.withColumn("version", F.lit(version)).hint("rebalance", *folders)
+     .write.mode("append").partitionBy("version", *folders).parquet(target))
 
 
-def _read_races(spark: SparkSession, path: str) -> DataFrame:
-    """A race-partitioned table with ``race_id`` read back as bigint."""
-    return spark.read.option("mergeSchema", "false").parquet(path).withColumn(
-        "race_id", F.col("race_id").cast("bigint"))
+def _race_group() -> Column:
+    return F.pmod("race_id", F.lit(RACE_GROUPS)).cast("int")
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.option("mergeSchema", "false").parquet(path)
 
 
 def _newest(table: DataFrame) -> DataFrame:
@@ -72,13 +80,11 @@ def _newest(table: DataFrame) -> DataFrame:
 
 
 def laps_of_races(spark: SparkSession, target: str, races: DataFrame) -> DataFrame:
-    """Stored current laps of ``races``.  Their ids are named in the filter, so
-    the scan opens only their folders; very many races are joined instead."""
-    stored = _read_races(spark, target).select(*UPSERT_COLUMNS)
-    ids = [r.race_id for r in races.select("race_id").distinct().limit(MAX_NAMED_RACES + 1).collect()]
-    if len(ids) > MAX_NAMED_RACES:
-        return current_laps(stored.join(races.select("race_id").distinct(), "race_id", "left_semi"))
-    return current_laps(stored.where(F.col("race_id").isin(ids)))
+    """Stored current laps of ``races``.  The scan opens only the folders of their groups."""
+    races = races.select("race_id").distinct()
+    groups = [r[0] for r in races.select(_race_group()).distinct().collect()]
+    stored = _stored(spark, target).where(F.col("race_id_group").isin(groups)).select(*UPSERT_COLUMNS)
+    return current_laps(stored.join(bounded_broadcast(races, MOST_SENT_RACES), "race_id", "left_semi"))
 
 
 class LapUpsert:
@@ -96,7 +102,7 @@ class LapUpsert:
             if fresh.isEmpty():
                 return
             version = _version(batch_id)
-            _append(fresh, self.target, version)
+            _append(fresh.withColumn("race_id_group", _race_group()), self.target, version, "race_id_group")
             if self.after is not None:
                 races = fresh.select("race_id").distinct()
                 self.after(laps_of_races(batch.sparkSession, self.target, races), races, version)
@@ -133,7 +139,7 @@ def run_until(query: StreamingQuery, batches: int | None = None, timeout_s: floa
 
 def read_upserted(spark: SparkSession, target: str) -> DataFrame:
     """The current laps among all stored versions."""
-    return current_laps(_read_races(spark, target).select(*UPSERT_COLUMNS))
+    return current_laps(_stored(spark, target).select(*UPSERT_COLUMNS))
 
 
 def lap_upsert(spark: SparkSession, landing: str, target: str, checkpoint: str,
@@ -168,7 +174,7 @@ def running_order(spark: SparkSession, landing: str, target: str, checkpoint: st
     q = start(agg, lambda updates, batch_id: _append(updates, target, _version(batch_id)), checkpoint,
               output_mode="update")
     run_until(q)
-    board = _read_races(spark, target).groupBy("race_id", "driver_id").agg(F.max("last").alias("last")).select(
+    board = _stored(spark, target).groupBy("race_id", "driver_id").agg(F.max("last").alias("last")).select(
         "race_id", "driver_id", F.col("last.lap_number").alias("laps_done"),
         F.col("last.lap_start").alias("last_lap_start"))
     order = Window.partitionBy("race_id").orderBy(
@@ -210,7 +216,7 @@ def live_pace_windows(spark: SparkSession, landing: str, laps_target: str, windo
     sink = LapUpsert(laps_target, after=RaceRefresh(windows_target, lambda laps: pace_windows(laps, minutes)))
     q = start(read_feed(spark, landing, max_files_per_trigger), sink, checkpoint)
     run_until(q)
-    return _newest(_read_races(spark, windows_target)).select(*WINDOW_COLUMNS)
+    return _newest(_stored(spark, windows_target)).select(*WINDOW_COLUMNS)
 
 
 def live_lap_positions(spark: SparkSession, landing: str, laps_target: str, positions_target: str,
@@ -222,4 +228,4 @@ def live_lap_positions(spark: SparkSession, landing: str, laps_target: str, posi
     sink = LapUpsert(laps_target, after=RaceRefresh(positions_target, lap_positions))
     q = start(read_feed(spark, landing, max_files_per_trigger), sink, checkpoint)
     run_until(q)
-    return _newest(_read_races(spark, positions_target)).select(*POSITION_COLUMNS)
+    return _newest(_stored(spark, positions_target)).select(*POSITION_COLUMNS)

@@ -151,3 +151,13 @@ def test_backlog_of_many_files_takes_few_batches(spark, scratch):
     assert sorted(out.select(KEY).collect()) == expected(spark, rows)
     versions = [f for f in os.listdir(target) if f.startswith("version=")]
     assert 1 < len(versions) <= streaming.BACKLOG_BATCHES
+
+
+def test_many_races_share_files(spark, scratch):
+    rows, target = [r for race in range(1, 101) for r in lap_rows(race, 7, [[90, 91]])], os.path.join(scratch, "laps")
+    streaming.LapUpsert(target)(laps_frame(spark, rows), 0)
+    files = [f for _, _, names in os.walk(target) for f in names if f.endswith(".parquet")]
+    assert len(files) <= streaming.RACE_GROUPS
+    found = streaming.laps_of_races(spark, target, spark.createDataFrame([(2,), (2 + streaming.RACE_GROUPS,)], "race_id bigint"))
+    assert sorted(r.race_id for r in found.collect()) == [2, 2, 2 + streaming.RACE_GROUPS, 2 + streaming.RACE_GROUPS]
+    assert sorted(streaming.read_upserted(spark, target).select(KEY).collect()) == expected(spark, rows)
