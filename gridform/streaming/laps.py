@@ -158,7 +158,7 @@ def lap_upsert(spark: SparkSession, landing: str, target: str, checkpoint: str,
 
 
 def running_order(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                  max_files_per_trigger: int = 1) -> DataFrame:
+                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Live timing board: per race and driver the laps completed and when the
     last one started, and the running position (most laps, then earliest start
     of the last lap, then driver).
