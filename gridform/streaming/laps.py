@@ -208,7 +208,7 @@ class RaceRefresh:
 
 
 def live_pace_windows(spark: SparkSession, landing: str, laps_target: str, windows_target: str,
-                      checkpoint: str, minutes: int = 5, max_files_per_trigger: int = 1) -> DataFrame:
+                      checkpoint: str, minutes: int = 5, max_files_per_trigger: int | None = None) -> DataFrame:
     """Five-minute pace windows per race and driver kept current from the
     stream.  Corrections replace a lap's earlier delivery, so windows are
     recomputed for touched races from the current-lap table rather than
