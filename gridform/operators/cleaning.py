@@ -24,18 +24,19 @@ def _latest_delivery_first() -> Window:
     return Window.partitionBy(*LAP_KEY).orderBy(F.col("received_at").desc(), F.col("lap_id").desc())
 
 
-def current_laps(laps: DataFrame) -> DataFrame:
+def current_laps(laps: DataFrame, whole_races: bool = False) -> DataFrame:
     """One row per race, driver and lap number: the delivery with the latest
     ``received_at``, ties broken by the larger ``lap_id``.  Rows without a
     driver are dropped.
 
     Laps are dealt out once, by race and driver.  Everything that follows per lap, stint or
-    driver's race keeps that partitioning, so the feed is shuffled only here.  The
+    driver's race keeps that partitioning, so the feed is shuffled only here.  With
+    ``whole_races`` they are dealt by race, for what ranks a field or is stored per race.  The
     result does not depend on input order.
     """
     return (
         laps.where(F.col("driver_id").isNotNull())
-        .repartition("race_id", "driver_id")
+        .repartition(*(["race_id"] if whole_races else ["race_id", "driver_id"]))
         .withColumn("_delivery", F.row_number().over(_latest_delivery_first()))
         .where(F.col("_delivery") == 1)
         .drop("_delivery")

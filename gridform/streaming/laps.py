@@ -84,7 +84,7 @@ def laps_of_races(spark: SparkSession, target: str, races: DataFrame) -> DataFra
     races = races.select("race_id").distinct()
     groups = [r[0] for r in races.select(_race_group()).distinct().collect()]
     stored = _stored(spark, target).where(F.col("race_id_group").isin(groups)).select(*UPSERT_COLUMNS)
-    return current_laps(stored.join(bounded_broadcast(races, MOST_SENT_RACES), "race_id", "left_semi"))
+    return current_laps(stored.join(bounded_broadcast(races, MOST_SENT_RACES), "race_id", "left_semi"), whole_races=True)
 
 
 class LapUpsert:
@@ -220,7 +220,7 @@ def live_pace_windows(spark: SparkSession, landing: str, laps_target: str, windo
 
 
 def live_lap_positions(spark: SparkSession, landing: str, laps_target: str, positions_target: str,
-                       checkpoint: str, max_files_per_trigger: int = 1) -> DataFrame:
+                       checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The order and gaps at the end of every lap, kept current from the
     stream.  A correction can move a driver on a lap already ranked, so the
     positions of every race a batch touches are recomputed from its current

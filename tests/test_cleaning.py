@@ -138,3 +138,12 @@ def test_sessions_with_different_columns(spark, scratch):
     full.drop("stint").write.parquet(os.path.join(scratch, "c"))
     with pytest.raises(ValueError, match="stint"):
         read_lap_sessions(spark, [os.path.join(scratch, "c")])
+
+
+def test_laps_dealt_by_race_are_ranked_without_another_shuffle(spark):
+    from gridform.operators.comparisons import lap_positions
+
+    laps = laps_frame(spark, lap_rows(1, 7, [[90, 91]]) + lap_rows(1, 8, [[91, 90]]))
+    ranked = lap_positions(current_laps(laps, whole_races=True))
+    assert ranked._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(ranked.collect()) == sorted(lap_positions(current_laps(laps)).collect())
