@@ -49,21 +49,19 @@ def superseded_deliveries(laps: DataFrame, current: DataFrame) -> DataFrame:
     ``superseded`` (an older delivery replaced by a correction) or ``repeat``
     (extra copies of the kept delivery; ``copies`` counts the extras).
 
-    Copies collapse first in a partial aggregate on ``lap_id``, so a delivery
-    repeated any number of times costs one row per map task before the
-    shuffle; deliveries are then matched to the kept ``lap_id`` of their key.
+    Every row of the feed meets the kept ``lap_id`` of its key in one shuffle, and only the few
+    rows that are not current go on to be counted per delivery.
     """
     others = [c for c in laps.columns if c != "lap_id"]
-    deliveries = laps.groupBy("lap_id").agg(*[F.first(c).alias(c) for c in others],
-                                            F.count(F.lit(1)).alias("copies"))
-    no_driver = deliveries.where(F.col("driver_id").isNull()).withColumn("reason", F.lit("no_driver"))
     kept = current.select(*LAP_KEY, F.col("lap_id").alias("_kept"))
-    matched = deliveries.where(F.col("driver_id").isNotNull()).join(kept, LAP_KEY, "left")
-    superseded = matched.where(F.col("lap_id") != F.col("_kept")).withColumn("reason", F.lit("superseded"))
-    repeats = (matched.where((F.col("lap_id") == F.col("_kept")) & (F.col("copies") > 1))
-               .withColumn("copies", F.col("copies") - 1).withColumn("reason", F.lit("repeat")))
-    cols = ["lap_id", *others, "copies", "reason"]
-    return no_driver.select(*cols).unionByName(superseded.select(*cols)).unionByName(repeats.select(*cols))
+    copy = F.row_number().over(Window.partitionBy(*LAP_KEY, "lap_id").orderBy("received_at"))
+    matched = laps.join(kept, LAP_KEY, "left").withColumn("_copy", copy)
+    reason = (F.when(F.col("driver_id").isNull(), "no_driver").when(F.col("lap_id") != F.col("_kept"), "superseded")
+              .when(F.col("_copy") > 1, "repeat"))
+    rejected = matched.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return (rejected.groupBy("lap_id", "reason")
+            .agg(*[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies"))
+            .select("lap_id", *others, "copies", "reason"))
 
 
 def clean_laps(current: DataFrame, strict: bool = False, absent: list[str] | None = None,

@@ -53,9 +53,12 @@ def lap_feed_ingest(spark: SparkSession, root: str, out: str | None = None) -> D
     """
     laps = read_table(spark, root, "lap_timings", required=FEED_REQUIRED)
     base = run_dir(spark, "lap_feed_ingest", out)
-    current = cleaning.current_laps(laps).withColumn(
+    # Dealt by race, a folder's laps are in one task already and are not shuffled again to be written.
+    current = cleaning.current_laps(laps, whole_races=True).withColumn(
         "is_usable", F.col("lap_time_ms").isNotNull() & F.col("stint").isNotNull())
-    stored = with_bigint_race(_write_read(current, os.path.join(base, "laps"), ["race_id"]))
+    path = os.path.join(base, "laps")
+    current.write.mode("errorifexists").partitionBy("race_id").parquet(path)
+    stored = with_bigint_race(spark.read.parquet(path))
     # The quarantine matches deliveries against the stored current laps, so
     # the feed is reduced to current laps only once.
     quarantine = cleaning.superseded_deliveries(laps, stored)

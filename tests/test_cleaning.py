@@ -140,6 +140,17 @@ def test_sessions_with_different_columns(spark, scratch):
         read_lap_sessions(spark, [os.path.join(scratch, "c")])
 
 
+def test_quarantine_reads_and_deals_the_feed_once(spark, scratch):
+    import os
+
+    rows = lap_rows(1, 7, [[90, 91, 92]]) + lap_rows(2, 8, [[90, 91]])
+    for name in ("feed", "current"):
+        laps_frame(spark, rows).write.parquet(os.path.join(scratch, name))
+    feed, current = (spark.read.parquet(os.path.join(scratch, name)) for name in ("feed", "current"))
+    plan = superseded_deliveries(feed, current)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 2
+
+
 def test_laps_dealt_by_race_are_ranked_without_another_shuffle(spark):
     from gridform.operators.comparisons import lap_positions
 
