@@ -24,25 +24,37 @@ def _latest_delivery_first() -> Window:
     return Window.partitionBy(*LAP_KEY).orderBy(F.col("received_at").desc(), F.col("lap_id").desc())
 
 
-def current_laps(laps: DataFrame, whole_races: bool = False) -> DataFrame:
-    """One row per race, driver and lap number: the delivery with the latest
-    ``received_at``, ties broken by the larger ``lap_id``.  Rows without a
-    driver are dropped.
+def number_deliveries(laps: DataFrame, whole_races: bool = False) -> DataFrame:
+    """The feed with ``_delivery``, each row's place among the deliveries of its lap: 1 for the
+    latest ``received_at``, ties broken by the larger ``lap_id``.  ``_redelivered`` marks every
+    delivery of a lap that came more than once.
 
     Laps are dealt out once, by race and driver.  Everything that follows per lap, stint or
     driver's race keeps that partitioning, so the feed is shuffled only here.  With
-    ``whole_races`` they are dealt by race, for what ranks a field or is stored per race.  The
-    result does not depend on input order.
+    ``whole_races`` they are dealt by race, for what ranks a field or is stored per race.
     """
+    latest_first = _latest_delivery_first()
     return (
-        laps.where(F.col("driver_id").isNotNull())
-        .repartition(*(["race_id"] if whole_races else ["race_id", "driver_id"]))
-        .withColumn("_delivery", F.row_number().over(_latest_delivery_first()))
-        .where(F.col("_delivery") == 1)
-        .drop("_delivery")
+        laps.repartition(*(["race_id"] if whole_races else ["race_id", "driver_id"]))
+        .withColumn("_delivery", F.row_number().over(latest_first))
+        .withColumn("_redelivered", (F.col("_delivery") > 1) | F.lead(F.lit(True)).over(latest_first).isNotNull())
     )
 
 
+def current_laps(laps: DataFrame, whole_races: bool = False) -> DataFrame:
+    """One row per race, driver and lap number: the delivery with the latest
+    ``received_at``, ties broken by the larger ``lap_id``.  Rows without a
+    driver are dropped.
+
+    The feed is shuffled once for it, as ``number_deliveries`` says, and not at all when it comes
+    from there.  The result does not depend on input order.
+    """
+    driven = laps.where(F.col("driver_id").isNotNull())
+    if "_delivery" not in laps.columns:
+        driven = number_deliveries(driven, whole_races)
+    return driven.where(F.col("_delivery") == 1).drop("_delivery", "_redelivered")
+
+
 def superseded_deliveries(laps: DataFrame, current: DataFrame) -> DataFrame:
     """Quarantine of the feed: one row per delivery (``lap_id``) that is not a
     current lap, with ``copies`` and a ``reason``: ``no_driver`` (null driver),

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,16 +54,21 @@ def lap_feed_ingest(spark: SparkSession, root: str, out: str | None = None) -> D
     """
     laps = read_table(spark, root, "lap_timings", required=FEED_REQUIRED)
     base = run_dir(spark, "lap_feed_ingest", out)
-    # Dealt by race, a folder's laps are in one task already and are not shuffled again to be written.
-    current = cleaning.current_laps(laps, whole_races=True).withColumn(
-        "is_usable", F.col("lap_time_ms").isNotNull() & F.col("stint").isNotNull())
-    path = os.path.join(base, "laps")
-    current.write.mode("errorifexists").partitionBy("race_id").parquet(path)
+    # Both tables come from the same numbered deliveries, kept on the executors' disks in between, so the
+    # feed is read and shuffled once.  Dealt by race, a folder's laps are in one task already.
+    deliveries = cleaning.number_deliveries(laps, whole_races=True).persist(StorageLevel.DISK_ONLY)
+    try:
+        current = cleaning.current_laps(deliveries).withColumn(
+            "is_usable", F.col("lap_time_ms").isNotNull() & F.col("stint").isNotNull())
+        path = os.path.join(base, "laps")
+        current.write.mode("errorifexists").partitionBy("race_id").parquet(path)
+        # Laps that came once are not in the quarantine.
+        doubtful = deliveries.where(F.col("driver_id").isNull() | F.col("_redelivered"))
+        quarantine = cleaning.superseded_deliveries(doubtful.select(*laps.columns), cleaning.current_laps(doubtful))
+        quarantine.write.mode("errorifexists").partitionBy("reason").parquet(os.path.join(base, "quarantine"))
+    finally:
+        deliveries.unpersist()
     stored = with_bigint_race(spark.read.parquet(path))
-    # The quarantine matches deliveries against the stored current laps, so
-    # the feed is reduced to current laps only once.
-    quarantine = cleaning.superseded_deliveries(laps, stored)
-    quarantine.write.mode("errorifexists").partitionBy("reason").parquet(os.path.join(base, "quarantine"))
     cols = [f.name for f in LAP_TIMINGS.fields] + ["is_usable"]
     return stored.select(*cols)
 
