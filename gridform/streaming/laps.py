Live pace windows: open only stored laps of the batch's races

Symptom: Every batch of live_pace_windows read the stored laps of nearly all earlier batches again, so a batch cost more the longer the feed had run.
Evidence: With 3.57 million deliveries in eight batches it read 27.7 million rows, although only 6 to 21 of some 410 races in a batch had laps in an earlier one.
Fix: Each stored version lists its races; a batch opens only versions that hold one of its own, and takes the laps it has just stored from memory. Versions without a list are read as before. live_lap_positions shares this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2081 -> 1778 s, shuffle 7.08 -> 7.13 GB, spill 0.00 -> 0.00 GB, read 17.39 -> 10.92 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 7160 -> 6212 s, shuffle 42.71 -> 42.31 GB, spill 0.00 -> 0.00 GB, read 103.25 -> 65.47 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2298 -> 2148 s, shuffle 7.14 -> 7.21 GB, spill 0.00 -> 0.00 GB, read 14.92 -> 10.02 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -35,6 +35,9 @@ BOARD_COLUMNS = ["race_id", "driver_id", "laps_done", "last_lap_start", "running
 BACKLOG_BATCHES = 8
 # Folders for the races of a version.
 RACE_GROUPS = 32
+# The folder in which a version lists its races, as rows without a driver.  Such a version has its laps in
+# the folders from ``RACE_GROUPS`` on.
+RACE_LIST = -1
 # Races that are sent to every task; more are joined through a shuffle.
 MOST_SENT_RACES = 1_000_000
 POSITION_COLUMNS = ["race_id", "lap_number", "driver_id", "crossed_at", "position", "gap_to_leader_s"]
@@ -79,18 +82,36 @@ def _newest(table: DataFrame) -> DataFrame:
     return table.join(last, ["race_id", "version"]).where(F.col("driver_id").isNotNull())
 
 
-def laps_of_races(spark: SparkSession, target: str, races: DataFrame) -> DataFrame:
-    """Stored current laps of ``races``.  The scan opens only the folders of their groups."""
-    races = races.select("race_id").distinct()
+def _folders_of_races(stored: DataFrame, races: DataFrame) -> Column:
+    """Condition for the folders that can hold laps of ``races``: those of their groups, but where versions
+    list their races, only in versions that have one of them."""
     groups = [r[0] for r in races.select(_race_group()).distinct().collect()]
-    stored = _stored(spark, target).where(F.col("race_id_group").isin(groups)).select(*UPSERT_COLUMNS)
-    return current_laps(stored.join(bounded_broadcast(races, MOST_SENT_RACES), "race_id", "left_semi"), whole_races=True)
+    folders = F.col("race_id_group").isin(groups)
+    held = (stored.where(F.col("race_id_group") == RACE_LIST).join(races, "race_id", "left_semi")
+            .select("version", _race_group() + RACE_GROUPS).distinct().collect())
+    if held:
+        folders |= F.col("version").isin({r[0] for r in held}) & F.col("race_id_group").isin({r[1] for r in held})
+    return folders
+
+
+def laps_of_races(spark: SparkSession, target: str, races: DataFrame, fresh: DataFrame | None = None,
+                  version: str | None = None) -> DataFrame:
+    """Stored current laps of ``races``.  The scan opens only folders that can hold them.
+    ``fresh`` gives the laps stored last, as ``version``, which are then not read back."""
+    races = races.select("race_id").distinct()
+    stored = _stored(spark, target)
+    if version is not None:
+        stored = stored.where(F.col("version") != version)
+    stored = stored.where(_folders_of_races(stored, races)).select(*UPSERT_COLUMNS)
+    laps = stored.join(bounded_broadcast(races, MOST_SENT_RACES), "race_id", "left_semi")
+    return current_laps(laps if fresh is None else laps.unionByName(fresh), whole_races=True)
 
 
 class LapUpsert:
     """``foreachBatch`` sink adding a batch's current laps to the table at
     ``target``.  ``after`` is called with the current laps of the races the batch
-    touched, these races and the version, for tables derived from current laps."""
+    touched, these races and the version, for tables derived from current laps.
+    Versions then list their races, so that a later batch opens only those with its own."""
 
     def __init__(self, target: str, after: Callable[[DataFrame, DataFrame, str], None] | None = None):
         self.target = target
@@ -98,15 +119,20 @@ class LapUpsert:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         fresh = current_laps(batch).select(*UPSERT_COLUMNS).persist()
+        races = fresh.select("race_id").distinct().persist()
         try:
             if fresh.isEmpty():
                 return
             version = _version(batch_id)
-            _append(fresh.withColumn("race_id_group", _race_group()), self.target, version, "race_id_group")
-            if self.after is not None:
-                races = fresh.select("race_id").distinct()
-                self.after(laps_of_races(batch.sparkSession, self.target, races), races, version)
+            if self.after is None:
+                _append(fresh.withColumn("race_id_group", _race_group()), self.target, version, "race_id_group")
+                return
+            added = fresh.withColumn("race_id_group", _race_group() + RACE_GROUPS).unionByName(
+                races.withColumn("race_id_group", F.lit(RACE_LIST)), allowMissingColumns=True)
+            _append(added, self.target, version, "race_id_group")
+            self.after(laps_of_races(batch.sparkSession, self.target, races, fresh, version), races, version)
         finally:
+            races.unpersist()
             fresh.unpersist()
 
 

@@ -1,3 +1,4 @@
+import glob
 import os
 import re
 from datetime import timedelta
@@ -161,3 +162,29 @@ def test_many_races_share_files(spark, scratch):
     found = streaming.laps_of_races(spark, target, spark.createDataFrame([(2,), (2 + streaming.RACE_GROUPS,)], "race_id bigint"))
     assert sorted(r.race_id for r in found.collect()) == [2, 2, 2 + streaming.RACE_GROUPS, 2 + streaming.RACE_GROUPS]
     assert sorted(streaming.read_upserted(spark, target).select(KEY).collect()) == expected(spark, rows)
+
+
+def test_batches_meet_earlier_laps_of_their_races(spark, scratch):
+    group, target, passed = streaming.RACE_GROUPS, os.path.join(scratch, "laps"), []
+    first, other = lap_rows(1, 7, [[90, 91]]), lap_rows(1 + group, 7, [[92]])
+    no_race = tuple([77, None, *first[0][2:]])
+    batches = [first, other, [later(first[0], 95_000), later(other[0], 96_000), no_race], lap_rows(1, 8, [[93]]), [no_race]]
+    for i, rows in enumerate(batches):
+        # The first version comes from a job without derived tables, which lists no races.
+        after = (lambda laps, *_: passed.append(sorted(laps.where("race_id is not null").select(KEY).collect()))) if i else None
+        streaming.LapUpsert(target, after=after)(laps_frame(spark, rows), i)
+    for i, laps in enumerate(passed, 1):
+        races, seen = {r[1] for r in batches[i]}, [r for b in batches[:i + 1] for r in b if r[1] is not None]
+        assert laps == [r for r in expected(spark, seen) if r.race_id in races]
+    assert len(passed) == 4
+
+
+def test_batch_opens_no_version_without_its_races(spark, scratch):
+    target, passed = os.path.join(scratch, "laps"), []
+    streaming.LapUpsert(target, after=lambda *_: None)(laps_frame(spark, lap_rows(1, 7, [[90, 91]])), 0)
+    (stored,) = [f for f in glob.glob(os.path.join(target, "*", "*", "*.parquet")) if "=-1" not in f]
+    with open(stored, "wb") as file:  # Made up for the test: a damaged file shows whether it is opened.
+        file.write(b"not a Parquet file")
+    other = lap_rows(1 + streaming.RACE_GROUPS, 7, [[92, 93]])
+    streaming.LapUpsert(target, after=lambda laps, *_: passed.extend(laps.select(KEY).collect()))(laps_frame(spark, other), 1)
+    assert sorted(passed) == expected(spark, other)
